@@ -116,3 +116,10 @@ def with_conformed(query: str, *tables: str) -> str:
     """Prefix a query with the conformed tables it reads, as CTEs named after them."""
     ctes = ",\n".join(f"{t} AS ({CONFORMED_SQL[t]})" for t in tables)
     return f"WITH {ctes}\n{query}"
+
+
+def build_sql(tables: tuple[str, ...], select: str, **ctes: str) -> str:
+    """A query over conformed tables, with further named CTEs before the final SELECT."""
+    parts = [f"{t} AS ({CONFORMED_SQL[t]})" for t in tables]
+    parts += [f"{name} AS ({body})" for name, body in ctes.items()]
+    return "WITH " + ",\n".join(parts) + "\n" + select

@@ -180,3 +180,186 @@ def export_csv_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     base = source_dir.rstrip("/")
     pairs = [(f"{base}/{c.source_table}.parquet", f"{root}/{c.source_table}") for c in LOAD_ORDER]
     return sinks.export_csv_batch(spark, pairs)
+
+
+# ------------------------------------------------------------------ analytics
+# Each report reads the conformed tables on the fly (conversion and the
+# required-column filter fuse into the scan stage) and aggregates them.
+
+def person_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons and rows per gender concept and decade of birth."""
+    from cdmlake.analytics import population
+    return population.person_demographics(Conformed(spark, source_dir).person)
+
+
+def person_domain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per person: record counts per table, first and last event dates."""
+    from cdmlake.analytics import population
+    t = Conformed(spark, source_dir)
+    return population.person_domain_summary(t.person, t.visit_occurrence, t.condition_occurrence,
+                                            t.drug_exposure, t.measurement)
+
+
+def monthly_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed records and persons per clinical table and event month."""
+    from cdmlake.analytics import population
+    from cdmlake.plans.tables import EVENT_DATES
+    t = Conformed(spark, source_dir)
+    return population.monthly_record_counts(
+        {name: (getattr(t, name), col) for name, col in EVENT_DATES.items()})
+
+
+def age_at_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons per ten-year age band at their first visit."""
+    from cdmlake.analytics import population
+    t = Conformed(spark, source_dir)
+    return population.age_at_first_visit(t.person, t.visit_occurrence)
+
+
+def measurement_value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, persons and share of each result code per measurement concept."""
+    from cdmlake.analytics import population
+    return population.measurement_value_distribution(Conformed(spark, source_dir).measurement)
+
+
+def measurements_per_person_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty persons with the most measurement rows."""
+    from cdmlake.analytics import population
+    return population.measurements_per_person_top(Conformed(spark, source_dir).measurement)
+
+
+def visits_per_care_site_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and patients per care site and calendar month."""
+    from cdmlake.analytics import visits
+    return visits.visits_per_care_site_month(Conformed(spark, source_dir).visit_occurrence)
+
+
+def visit_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length-of-stay statistics per visit concept."""
+    from cdmlake.analytics import visits
+    return visits.visit_length_stats(Conformed(spark, source_dir).visit_occurrence)
+
+
+def visits_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and patients per state of the visit's care site."""
+    from cdmlake.analytics import visits
+    t = Conformed(spark, source_dir)
+    return visits.visits_by_state(t.visit_occurrence, t.care_site, t.location)
+
+
+def readmission_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of inpatient stays readmitted within 30 days, per year."""
+    from cdmlake.analytics import visits
+    return visits.readmission_30d(Conformed(spark, source_dir).visit_occurrence)
+
+
+def time_between_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visit days and gaps between them, per person."""
+    from cdmlake.analytics import visits
+    return visits.time_between_visits(Conformed(spark, source_dir).visit_occurrence)
+
+
+def merge_overlapping_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's overlapping or next-day visits merged into stays."""
+    from cdmlake.analytics import visits
+    return visits.merge_overlapping_visits(Conformed(spark, source_dir).visit_occurrence)
+
+
+def visit_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visit, the diagnoses, drug records and measurements that refer to it."""
+    from cdmlake.analytics import visits
+    t = Conformed(spark, source_dir)
+    return visits.visit_activity_summary(t.visit_occurrence, t.condition_occurrence, t.drug_exposure,
+                                         t.measurement)
+
+
+def condition_prevalence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly period prevalence of each condition concept among observed persons."""
+    from cdmlake.analytics import conditions
+    t = Conformed(spark, source_dir)
+    return conditions.condition_prevalence_by_year(t.condition_occurrence, t.observation_period)
+
+
+def condition_incidence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly new cases of each condition concept among observed persons."""
+    from cdmlake.analytics import conditions
+    t = Conformed(spark, source_dir)
+    return conditions.condition_incidence_by_year(t.condition_occurrence, t.observation_period)
+
+
+def top_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten condition concepts diagnosed in the most persons."""
+    from cdmlake.analytics import conditions
+    return conditions.top_conditions(Conformed(spark, source_dir).condition_occurrence)
+
+
+def condition_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of condition concepts shared by at least five persons."""
+    from cdmlake.analytics import conditions
+    return conditions.condition_cooccurrence(Conformed(spark, source_dir).condition_occurrence)
+
+
+def condition_then_drug_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons starting a drug within 30 days of their first diagnosis of concept 2000001."""
+    from cdmlake.analytics import conditions
+    t = Conformed(spark, source_dir)
+    return conditions.condition_then_drug_cohort(t.condition_occurrence, t.drug_exposure)
+
+
+def condition_era(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condition eras with a 30-day persistence window."""
+    from cdmlake.analytics import conditions
+    return conditions.condition_era(Conformed(spark, source_dir).condition_occurrence)
+
+
+def drug_utilization_by_concept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records, persons and exposure days per drug concept."""
+    from cdmlake.analytics import drugs
+    return drugs.drug_utilization_by_concept(Conformed(spark, source_dir).drug_exposure)
+
+
+def drug_era(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug eras allowing gaps of up to 30 days."""
+    from cdmlake.analytics import drugs
+    return drugs.drug_era(Conformed(spark, source_dir).drug_exposure)
+
+
+def concurrent_drugs_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest number of distinct drugs in use on one day, per person."""
+    from cdmlake.analytics import drugs
+    return drugs.concurrent_drugs_per_person(Conformed(spark, source_dir).drug_exposure)
+
+
+def merge_observation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's overlapping or adjacent observation periods merged."""
+    from cdmlake.analytics import observation
+    return observation.merged_periods(Conformed(spark, source_dir).observation_period)
+
+
+def observed_person_days_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons and person-days under observation per calendar year."""
+    from cdmlake.analytics import observation
+    return observation.observed_person_days_by_year(Conformed(spark, source_dir).observation_period)
+
+
+def event_days(t: Conformed) -> DataFrame:
+    """Every (person_id, day) on which a conformed clinical event starts or ends."""
+    from pyspark.sql import functions as F
+    parts = [
+        t.visit_occurrence.select("person_id", F.col("visit_start_date").alias("day")),
+        t.visit_occurrence.select("person_id", F.col("visit_end_date").alias("day")),
+        t.condition_occurrence.select("person_id", F.col("condition_start_date").alias("day")),
+        t.drug_exposure.select("person_id", F.col("drug_exposure_start_date").alias("day")),
+        t.drug_exposure.select("person_id", F.col("drug_exposure_end_date").alias("day")),
+        t.measurement.select("person_id", F.col("measurement_date").alias("day")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def derive_observation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observation periods derived from event dates, split at pauses over a year."""
+    from cdmlake.analytics import observation
+    return observation.derive_observation_periods(event_days(Conformed(spark, source_dir)))

@@ -73,3 +73,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Hadoop can reach."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions run inside tasks (``mapInPandas``, ``applyInPandas``) then work
+    even where the package is not installed on the executors. On a cluster,
+    shipping the package with ``--py-files`` does the same for every module.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
