@@ -363,3 +363,142 @@ def derive_observation_periods(spark: SparkSession, source_dir: str) -> DataFram
     """Observation periods derived from event dates, split at pauses over a year."""
     from cdmlake.analytics import observation
     return observation.derive_observation_periods(event_days(Conformed(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- data quality
+
+def _raw_by_target(spark: SparkSession, source_dir: str, tables=None) -> dict[str, DataFrame]:
+    from cdmlake.sources.readers import read_source
+    paths = paths_for(source_dir)
+    return {c.table: read_source(spark, paths[c.table]) for c in LOAD_ORDER if tables is None or c.table in tables}
+
+
+def _raw_by_source(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from cdmlake.sources.readers import read_source
+    paths = paths_for(source_dir)
+    return {c.source_table: read_source(spark, paths[c.table]) for c in LOAD_ORDER}
+
+
+def cast_failure_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per converted int column: source values present, and those that become NULL."""
+    from cdmlake.quality import profiles
+    return profiles.cast_failure_profile(_raw_by_target(spark, source_dir))
+
+
+def truncation_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per width-limited text column: values present, values cut, longest value."""
+    from cdmlake.plans.tables import CARE_SITE, DRUG_EXPOSURE, LOCATION
+    from cdmlake.quality import profiles
+    contracts = (DRUG_EXPOSURE, CARE_SITE, LOCATION)
+    raw = _raw_by_target(spark, source_dir, {c.table for c in contracts})
+    return profiles.truncation_profile(raw, contracts)
+
+
+def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw source column: NULLs, NULL fraction and blank text values."""
+    from cdmlake.quality import profiles
+    return profiles.column_completeness(_raw_by_source(spark, source_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw source table: rows that repeat another row exactly."""
+    from cdmlake.quality import profiles
+    return profiles.exact_duplicate_rows(_raw_by_source(spark, source_dir))
+
+
+# Event date of each raw event table used to judge how late a row arrived.
+LATE_EVENT_DATES = {
+    "tb_visit_occurrence": "visit_end_date",
+    "tb_condition_occurrence": "condition_start_date",
+    "tb_drug_exposure": "drug_exposure_start_date",
+    "tb_measurement": "measurement_date",
+}
+
+
+def late_arriving_rows(spark: SparkSession, source_dir: str, late_days: int = 90) -> DataFrame:
+    """Per event table and extract month: rows exported over 90 days after their event."""
+    from cdmlake.quality import profiles
+    raw = _raw_by_source(spark, source_dir)
+    return profiles.late_arriving_rows({t: (raw[t], c) for t, c in LATE_EVENT_DATES.items()}, late_days)
+
+
+def duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids occurring in two or more kept rows of a conformed table."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.duplicate_ids({c.table: getattr(t, c.table) for c in LOAD_ORDER})
+
+
+def conflicting_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons sent more than once with different demographics."""
+    from cdmlake.quality import integrity
+    return integrity.conflicting_person_records(Conformed(spark, source_dir).person)
+
+
+CLINICAL_TABLES = ("observation_period", "visit_occurrence", "condition_occurrence", "drug_exposure", "measurement")
+
+
+def orphan_person_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed clinical records whose person is not a conformed person."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.orphan_person_refs(t.person, {n: getattr(t, n) for n in CLINICAL_TABLES})
+
+
+def orphan_visit_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed records whose visit is missing or belongs to another person."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    names = ("condition_occurrence", "drug_exposure", "measurement")
+    return integrity.orphan_visit_refs(t.visit_occurrence, {n: getattr(t, n) for n in names})
+
+
+def visit_unknown_care_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Care site ids used by visits that no conformed care site carries."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.visit_unknown_care_site(t.visit_occurrence, t.care_site)
+
+
+def care_site_unknown_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed care sites whose location id names no conformed location."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.care_site_unknown_location(t.care_site, t.location)
+
+
+def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table, conformed spans whose end precedes their start."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.date_order_violations({
+        "observation_period": (t.observation_period, "observation_period_start_date",
+                               "observation_period_end_date"),
+        "visit_occurrence": (t.visit_occurrence, "visit_start_date", "visit_end_date"),
+        "drug_exposure": (t.drug_exposure, "drug_exposure_start_date", "drug_exposure_end_date"),
+    })
+
+
+def _event_tables(t: Conformed) -> dict[str, tuple[DataFrame, str]]:
+    from cdmlake.plans.tables import EVENT_DATES
+    return {name: (getattr(t, name), col) for name, col in EVENT_DATES.items()}
+
+
+def events_outside_observation_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed events dated outside every observation period of their person."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.events_outside_observation_period(t.observation_period, _event_tables(t))
+
+
+def events_before_birth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed events dated in a year before their person's birth year."""
+    from cdmlake.quality import integrity
+    t = Conformed(spark, source_dir)
+    return integrity.events_before_birth(t.person, _event_tables(t))
+
+
+def birth_date_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed person rows with impossible or inconsistent birth date parts."""
+    from cdmlake.quality import integrity
+    return integrity.birth_date_plausibility(Conformed(spark, source_dir).person)
