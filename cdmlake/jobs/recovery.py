@@ -43,7 +43,7 @@ class CommittedFolders:
         return path_exists(self.spark, self._marker(name) + "/_SUCCESS")
 
     def new_attempt(self, name: str) -> str:
-        return f"{self.root}/{name}/attempt={uuid.uuid4().hex}"
+        return f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
 
     def commit(self, name: str, attempt_path: str) -> None:
         # The marker's own _SUCCESS file appears only once it is fully written.
@@ -189,10 +189,10 @@ class VersionedTable:
 
     def write_version(self, df: DataFrame) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/data/v={version}"
+        path = f"{self.root}/data/version-{version}"
         df.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(version, path)], "version string, path string").coalesce(1) \
-            .write.json(f"{self.root}/_versions/v={version}")
+            .write.json(f"{self.root}/_versions/version-{version}")
         return path
 
 

@@ -502,3 +502,59 @@ def birth_date_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed person rows with impossible or inconsistent birth date parts."""
     from cdmlake.quality import integrity
     return integrity.birth_date_plausibility(Conformed(spark, source_dir).person)
+
+
+# ------------------------------------------------- estimates, samples, models
+
+def approx_distinct_persons_per_concept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct persons per measurement concept (HyperLogLog, 1% error)."""
+    from cdmlake.analytics import approx
+    return approx.approx_distinct_persons_per_concept(Conformed(spark, source_dir).measurement)
+
+
+def approx_visit_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile length of stay per visit concept."""
+    from cdmlake.analytics import approx
+    return approx.approx_visit_length_quantiles(Conformed(spark, source_dir).visit_occurrence)
+
+
+def approx_top_measurement_concepts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurement concepts with at least 1% of all results, from one bounded-memory pass."""
+    from cdmlake.analytics import approx
+    return approx.approx_top_measurement_concepts(Conformed(spark, source_dir).measurement)
+
+
+def sample_persons_with_records(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                                seed: int = 42) -> DataFrame:
+    """Every conformed measurement of a repeatable 1% sample of persons."""
+    from cdmlake.analytics import approx
+    return approx.sample_persons(Conformed(spark, source_dir).measurement, fraction, seed)
+
+
+def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of a logistic readmission model for every inpatient stay."""
+    from cdmlake.analytics import models
+    t = Conformed(spark, source_dir)
+    return models.readmission_risk_model(t.person, t.visit_occurrence, t.condition_occurrence,
+                                         t.drug_exposure, t.measurement)
+
+
+def care_site_case_mix_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Care sites clustered by the conditions and drugs recorded at their visits."""
+    from cdmlake.analytics import models
+    t = Conformed(spark, source_dir)
+    return models.care_site_case_mix_clusters(t.visit_occurrence, t.condition_occurrence, t.drug_exposure)
+
+
+def care_site_sharing_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Networks of care sites sharing at least three patients."""
+    from cdmlake.analytics import models
+    return models.care_site_sharing_components(Conformed(spark, source_dir).visit_occurrence)
+
+
+def load_condition_from_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load conditions recorded as coded measurement results into condition_occurrence."""
+    from cdmlake.plans.tables import CONDITION_FROM_MEASUREMENT
+    target = sinks.FolderTarget(new_run_dir(spark, "load-condition-from-measurement"))
+    L.load_table(spark, CONDITION_FROM_MEASUREMENT, f"{source_dir.rstrip('/')}/tb_measurement.parquet", target)
+    return target.read(spark, CONDITION_FROM_MEASUREMENT.table)
