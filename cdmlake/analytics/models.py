@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cdmlake.operators.components import connected_components
 from cdmlake.operators.pairs import pair_counts
+from cdmlake.session import checkpoint_root
 
 INPATIENT = 4003
 
@@ -94,7 +95,10 @@ def readmission_risk_model(person: DataFrame, visits: DataFrame, conditions: Dat
     stays = inpatient_stays_with_outcome(visits)
     feats = stay_features(stays, person, visits, conditions, drugs, measurements)
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("person_id")), F.lit(1000)) / 1000.0
-    data = feats.withColumn("split", F.when(bucket < test_share, "test").otherwise("train"))
+    checkpoint_root(visits.sparkSession)
+    # The optimizer passes over the training rows many times; a reliable
+    # checkpoint computes the features once and cuts their lineage.
+    data = feats.withColumn("split", F.when(bucket < test_share, "test").otherwise("train")).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -146,6 +150,9 @@ def care_site_case_mix_clusters(visits: DataFrame, conditions: DataFrame, drugs:
     dense = per_site.withColumn("features_vec", array_to_vector(F.transform(
         F.sequence(F.lit(0), F.lit(max(size, 1) - 1)),
         lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))))
+    checkpoint_root(visits.sparkSession)
+    # One row per care site; checkpointed so k-means iterations reuse it.
+    dense = dense.select("care_site_id", "records", "features", "features_vec").checkpoint()
     n_sites = dense.count()
     model = KMeans(k=max(1, min(k, n_sites)), seed=seed, featuresCol="features_vec",
                    predictionCol="cluster").fit(dense)

@@ -558,3 +558,109 @@ def load_condition_from_measurement(spark: SparkSession, source_dir: str) -> Dat
     target = sinks.FolderTarget(new_run_dir(spark, "load-condition-from-measurement"))
     L.load_table(spark, CONDITION_FROM_MEASUREMENT, f"{source_dir.rstrip('/')}/tb_measurement.parquet", target)
     return target.read(spark, CONDITION_FROM_MEASUREMENT.table)
+
+
+# ------------------------------------------------------ single load operators
+# Each step of a load on its own, over a real extract, for inspection.
+
+def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    from cdmlake.sources.readers import read_source
+    return read_source(spark, paths_for(source_dir)[table])
+
+
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw measurement extract with its own Parquet schema."""
+    from cdmlake.sources.readers import scan_parquet as scan
+    return scan(spark, paths_for(source_dir)["measurement"])
+
+
+def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measurements projected and converted to the contract's columns, before any row is dropped."""
+    from cdmlake.operators.conform import project
+    return project(_raw(spark, source_dir, "measurement"), CONTRACTS["measurement"])
+
+
+def rename_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug exposure end dates filled from the differently named source column."""
+    from cdmlake.operators.conform import field_column
+    raw = _raw(spark, source_dir, "drug_exposure")
+    end = [f for f in CONTRACTS["drug_exposure"].fields if f.name == "drug_exposure_end_date"][0]
+    return raw.select("drug_exposure_id", field_column(raw, end))
+
+
+def drop_null_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Converted measurements without the rows missing a required value."""
+    from cdmlake.operators.conform import keep_valid, project
+    c = CONTRACTS["measurement"]
+    return keep_valid(project(_raw(spark, source_dir, "measurement"), c), c)
+
+
+def pad_missing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed measurements at the target's full width, unsourced columns NULL."""
+    from cdmlake.operators.conform import pad
+    return pad(conformed_table(spark, source_dir, "measurement"), CONTRACTS["measurement"])
+
+
+def cast_narrow_int(spark: SparkSession, source_dir: str) -> DataFrame:
+    """64-bit visit ids narrowed to int; values outside 32 bits become NULL."""
+    from pyspark.sql import functions as F
+
+    from cdmlake.functions.casts import to_int
+    raw = _raw(spark, source_dir, "visit_occurrence")
+    src = raw.schema["visit_occurrence_id"].dataType
+    return raw.select(F.col("visit_occurrence_id").alias("source_value"),
+                      to_int(F.col("visit_occurrence_id"), src).alias("value"))
+
+
+def cast_string_int(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug type codes written as text, parsed to int under the lenient rule."""
+    from pyspark.sql import functions as F
+
+    from cdmlake.functions.casts import to_int
+    raw = _raw(spark, source_dir, "drug_exposure")
+    src = raw.schema["drug_type_concept_id"].dataType
+    return raw.select(F.col("drug_type_concept_id").alias("source_value"),
+                      to_int(F.col("drug_type_concept_id"), src).alias("value"))
+
+
+def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observation period start times converted to calendar dates."""
+    from pyspark.sql import functions as F
+
+    from cdmlake.functions.casts import to_date
+    raw = _raw(spark, source_dir, "observation_period")
+    c = "observation_period_start_date"
+    return raw.select(F.col(c).alias("source_value"), to_date(F.col(c), raw.schema[c].dataType).alias("value"))
+
+
+def cast_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Birth date-times converted to session timestamps."""
+    from pyspark.sql import functions as F
+
+    from cdmlake.functions.casts import to_timestamp
+    raw = _raw(spark, source_dir, "person")
+    c = "birth_datetime"
+    return raw.select(F.col(c).alias("source_value"), to_timestamp(F.col(c), raw.schema[c].dataType).alias("value"))
+
+
+def truncate_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location text cut to its target widths by code point."""
+    from cdmlake.operators.conform import project
+    return project(_raw(spark, source_dir, "location"), CONTRACTS["location"]).drop("location_id")
+
+
+def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact row count of the raw measurement extract."""
+    return L.row_count(_raw(spark, source_dir, "measurement"))
+
+
+def drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept and dropped by the measurement load, in one pass."""
+    from cdmlake.operators.audit import drop_audit as audit
+    return audit(_raw(spark, source_dir, "measurement"), CONTRACTS["measurement"])
+
+
+def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight loads in order, every source read as Parquet; one audit row per table."""
+    target = sinks.FolderTarget(new_run_dir(spark, "load-tables"))
+    return L.load_tables(spark, L.ordered_sources(paths_for(source_dir)), target)
