@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,11 +104,18 @@ def readmission_risk_model(person: DataFrame, visits: DataFrame, conditions: Dat
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="readmitted", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(data.where("split = 'train'"))
-    scored = model.transform(data)
-    return scored.select("visit_occurrence_id", "person_id", "visit_end_date", "split",
-                         F.col("readmitted").cast("int").alias("readmitted"),
-                         vector_to_array("probability")[1].alias("risk_score"))
+    fitted = pipeline.fit(data.where("split = 'train'"))
+    scaler, lr = fitted.stages[1], fitted.stages[2]
+    # Score with plain column arithmetic from the fitted weights: the logistic
+    # of the scaled linear margin. It runs inside whole-stage code generation,
+    # with no model object shipped to the tasks.
+    margin = F.lit(float(lr.intercept))
+    for name, w, sd in zip(RISK_FEATURES, lr.coefficients.toArray(), scaler.std.toArray()):
+        if sd > 0 and w != 0:
+            margin = margin + F.lit(float(w / sd)) * F.col(name)
+    return data.select("visit_occurrence_id", "person_id", "visit_end_date", "split",
+                       F.col("readmitted").cast("int").alias("readmitted"),
+                       (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("risk_score"))
 
 
 def care_site_case_mix(visits: DataFrame, conditions: DataFrame, drugs: DataFrame) -> DataFrame:
