@@ -406,7 +406,7 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.exact_duplicate_rows(_raw_by_source(spark, source_dir))
 
 
-# Event date of each raw event table used to judge how late a row arrived.
+# Event date of each raw event table used to decide how late a row arrived.
 LATE_EVENT_DATES = {
     "tb_visit_occurrence": "visit_end_date",
     "tb_condition_occurrence": "condition_start_date",

@@ -37,23 +37,18 @@ def build_session(master: str | None = None, app_name: str = "cdmlake", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
-    local session without one gets a fresh scratch folder; a cluster session
-    without one is an error, since a machine-local folder would lose data when
-    an executor is lost.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder. A local session with neither gets a fresh scratch folder as its
+    checkpoint folder; a cluster session with neither is an error, since a
+    machine-local folder would lose data when an executor is lost.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="cdmlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cdmlake-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
