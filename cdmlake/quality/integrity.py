@@ -55,40 +55,61 @@ def conflicting_person_records(person: DataFrame) -> DataFrame:
     ).where(F.col("versions") >= 2)
 
 
-def orphan_person_refs(person: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Per clinical table: kept rows, rows whose person is unknown, and such persons."""
-    persons = person.select("person_id").distinct().withColumn("known", F.lit(True))
+def _stack_counts(tables: dict[str, DataFrame], keys: list, where=None) -> DataFrame:
+    """Rows of several tables counted per key, stacked with a table_name column.
+
+    Counting per key before stacking means a hot key reaches the joins that
+    follow as a single row per table.
+    """
     frames = []
     for name, df in tables.items():
-        per_person = df.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
-        tagged = per_person.join(persons, "person_id", "left")
-        orphan = F.col("known").isNull()
-        frames.append(tagged.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_persons"),
-        ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows", "orphan_persons"))
+        src = df if where is None else df.where(where)
+        frames.append(src.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                      .select(F.lit(name).alias("table_name"), "*"))
     return _union_all(frames)
 
 
+def _per_table(tagged: DataFrame, names: list[str], *aggs) -> DataFrame:
+    """Aggregate per table_name, keeping every table (zero rows included) in ``names`` order."""
+    out = tagged.groupBy("table_name").agg(*aggs)
+    spark = tagged.sparkSession
+    order = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "table_name string, _pos int")
+    return F.broadcast(order).join(out, "table_name", "left").orderBy("_pos").drop("_pos")
+
+
+def _sum_n(cond=None):
+    n = F.col("n") if cond is None else F.when(cond, F.col("n"))
+    return F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+
+
+def orphan_person_refs(person: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per clinical table: kept rows, rows whose person is unknown, and such persons.
+
+    All tables are counted per person and stacked, then meet the person ids
+    in a single join.
+    """
+    persons = person.select("person_id").distinct().withColumn("known", F.lit(True))
+    tagged = _stack_counts(tables, ["person_id"]).join(persons, "person_id", "left")
+    orphan = F.col("known").isNull()
+    out = _per_table(tagged, list(tables), _sum_n().alias("rows"), _sum_n(orphan).alias("orphan_rows"),
+                     F.count_if(orphan).alias("orphan_persons"))
+    return out.select("table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("rows", "orphan_rows", "orphan_persons")])
+
+
 def orphan_visit_refs(visits: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per clinical table: rows naming a visit, naming an unknown visit, or another person's visit."""
     visit_ids = visits.select("visit_occurrence_id").distinct().withColumn("visit_known", F.lit(True))
     owners = visits.select("visit_occurrence_id", "person_id").distinct().withColumn("owner_known", F.lit(True))
-    frames = []
-    for name, df in tables.items():
-        refs = df.where(F.col("visit_occurrence_id").isNotNull()).groupBy(
-            "visit_occurrence_id", "person_id").agg(F.count(F.lit(1)).alias("n"))
-        tagged = refs.join(visit_ids, "visit_occurrence_id", "left").join(
-            owners, ["visit_occurrence_id", "person_id"], "left")
-        missing = F.col("visit_known").isNull()
-        other = F.col("visit_known") & F.col("owner_known").isNull()
-        frames.append(tagged.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("with_visit"),
-            F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_visit"),
-            F.coalesce(F.sum(F.when(other, F.col("n"))), F.lit(0)).cast("bigint").alias("other_person"),
-        ).select(F.lit(name).alias("table_name"), "with_visit", "missing_visit", "other_person"))
-    return _union_all(frames)
+    refs = _stack_counts(tables, ["visit_occurrence_id", "person_id"], F.col("visit_occurrence_id").isNotNull())
+    tagged = refs.join(visit_ids, "visit_occurrence_id", "left").join(
+        owners, ["visit_occurrence_id", "person_id"], "left")
+    missing = F.col("visit_known").isNull()
+    other = F.col("visit_known") & F.col("owner_known").isNull()
+    out = _per_table(tagged, list(tables), _sum_n().alias("with_visit"), _sum_n(missing).alias("missing_visit"),
+                     _sum_n(other).alias("other_person"))
+    return out.select("table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("with_visit", "missing_visit", "other_person")])
 
 
 def visit_unknown_care_site(visits: DataFrame, care_sites: DataFrame) -> DataFrame:
@@ -120,44 +141,40 @@ def date_order_violations(spans: dict[str, tuple[DataFrame, str, str]]) -> DataF
     return _union_all(frames)
 
 
+def _event_days(events: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    return _stack_counts({name: df.select("person_id", F.col(col).alias("day"))
+                          for name, (df, col) in events.items()}, ["person_id", "day"])
+
+
 def events_outside_observation_period(periods: DataFrame, events: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per event table: rows, rows outside every period of their person, rows of persons with none.
 
-    Periods are merged first (they may overlap), so an event day matches at
-    most one; events are counted per (person, day) before the range join.
+    Events of all tables are counted per (person, day) and stacked; periods
+    are merged (they may overlap), so a left range join matches each event day
+    to at most one period, and the merged periods are built once for all tables.
     """
-    merged = merged_periods(periods)
+    merged = merged_periods(periods).select(F.col("person_id").alias("p"), "period_start", "period_end")
     has_period = periods.select("person_id").distinct().withColumn("has_period", F.lit(True))
-    frames = []
-    for name, (df, date_col) in events.items():
-        days = df.groupBy("person_id", F.col(date_col).alias("day")).agg(F.count(F.lit(1)).alias("n"))
-        covered = days.join(merged, "person_id").where(
-            F.col("day").between(F.col("period_start"), F.col("period_end"))
-        ).select("person_id", "day", F.lit(True).alias("inside"))
-        tagged = days.join(covered, ["person_id", "day"], "left").join(has_period, "person_id", "left")
-        frames.append(tagged.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("inside").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-            .alias("outside_rows"),
-            F.coalesce(F.sum(F.when(F.col("has_period").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-            .alias("no_period_rows"),
-        ).select(F.lit(name).alias("table_name"), "rows", "outside_rows", "no_period_rows"))
-    return _union_all(frames)
+    days = _event_days(events)
+    inside = (days.person_id == merged.p) & days.day.between(merged.period_start, merged.period_end)
+    tagged = days.join(merged, inside, "left").join(has_period, "person_id", "left")
+    out = _per_table(tagged, list(events), _sum_n().alias("rows"),
+                     _sum_n(F.col("period_start").isNull()).alias("outside_rows"),
+                     _sum_n(F.col("has_period").isNull()).alias("no_period_rows"))
+    return out.select("table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("rows", "outside_rows", "no_period_rows")])
 
 
 def events_before_birth(person: DataFrame, events: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per event table: rows whose person has a birth year, and those dated in an earlier year."""
     birth = person.groupBy("person_id").agg(F.min("year_of_birth").alias("birth_year"))
-    frames = []
-    for name, (df, date_col) in events.items():
-        per_year = df.groupBy("person_id", F.year(date_col).alias("year")).agg(F.count(F.lit(1)).alias("n"))
-        tagged = per_year.join(birth, "person_id")
-        frames.append(tagged.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum(F.when(F.col("year") < F.col("birth_year"), F.col("n"))), F.lit(0))
-            .cast("bigint").alias("before_birth"),
-        ).select(F.lit(name).alias("table_name"), "checked", "before_birth"))
-    return _union_all(frames)
+    years = _stack_counts({name: df.select("person_id", F.year(col).alias("year"))
+                           for name, (df, col) in events.items()}, ["person_id", "year"])
+    tagged = years.join(birth, "person_id")
+    out = _per_table(tagged, list(events), _sum_n().alias("checked"),
+                     _sum_n(F.col("year") < F.col("birth_year")).alias("before_birth"))
+    return out.select("table_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                      for c in ("checked", "before_birth")])
 
 
 # The checks of birth_date_plausibility, in output order.
