@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmlake.session import ship_with_tasks
+from cdmlake.session import checkpoint_root, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -74,10 +74,13 @@ def frequent_items(df: DataFrame, item: str, min_share: float = 0.01, k: int = 2
     """
     sketches = df.select(F.col(item).cast("long").alias("item")).mapInPandas(
         _misra_gries(k), "item long, count long, is_total boolean")
-    merged = sketches.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").select(F.sum("count")).scalar()
-    slack = total / F.lit(k + 1)
-    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit(min_share) * total - slack)).select(
+    # The merged summary has at most one row per distinct item (plus the
+    # total); checkpointing it keeps the data itself to a single pass.
+    checkpoint_root(df.sparkSession)
+    merged = sketches.groupBy("item", "is_total").agg(F.sum("count").alias("count")).checkpoint()
+    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    threshold = min_share * total - total / (k + 1)
+    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
         F.col("item").alias(item), F.col("count").alias("rows_estimate"))
 
 

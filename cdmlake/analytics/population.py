@@ -103,12 +103,14 @@ def measurement_value_distribution(measurements: DataFrame) -> DataFrame:
 def measurements_per_person_top(measurements: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` persons with the most measurement rows, with their share of all rows.
 
-    The total is a scalar subquery; the top-n is a bounded top-k, not a sort.
+    The total is a scalar subquery over the per-person counts; the top-n is a
+    bounded top-k, not a sort.
     """
-    total = measurements.select(F.count(F.lit(1))).scalar()
     per = measurements.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("measurements"),
         F.countDistinct("measurement_concept_id").alias("concepts"))
+    # Summed from the per-person aggregate, so the subquery reuses its shuffle.
+    total = per.select(F.sum("measurements")).scalar()
     order = [F.col("measurements").desc(), F.col("person_id").asc()]
     top = per.orderBy(*order).limit(n)
     return top.select(
