@@ -45,6 +45,24 @@ class Conformed:
         return conformed_table(self.spark, self.source_dir, table, self.overrides)
 
 
+class Loaded:
+    """Lazy access to conformed tables already written as Parquet folders.
+
+    ``cdm_root`` holds one folder per target table, as written by
+    :func:`write_cdm_parquet`. On a large deployment, reports read these
+    instead of conforming the raw extracts again; pass the frames to any
+    function in :mod:`cdmlake.analytics` or :mod:`cdmlake.quality`.
+    """
+
+    def __init__(self, spark: SparkSession, cdm_root: str):
+        self.spark, self.cdm_root = spark, cdm_root.rstrip("/")
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in CONTRACTS:
+            raise AttributeError(table)
+        return self.spark.read.parquet(f"{self.cdm_root}/{table}").select(*CONTRACTS[table].columns)
+
+
 # ---------------------------------------------------------------- table loads
 
 def load_one(spark: SparkSession, source_dir: str, table: str,

@@ -246,3 +246,14 @@ def test_continue_on_error_keeps_going_after_a_bad_table(spark):
     assert [r.status for r in out.collect()] == ["loaded", "failed", "loaded"]
     with pytest.raises(Exception):
         L.load_tables(spark, pairs, sinks.FolderTarget(tempfile.mkdtemp(dir="/tmp")))
+
+
+def test_reports_over_loaded_tables_match_reports_over_raw_extracts(spark):
+    from cdmlake.analytics import conditions, drugs
+    src = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="cdm-", dir="/tmp") + "/cdm"
+    L.write_cdm_parquet(spark, source_paths(src), root)
+    loaded, raw = runs.Loaded(spark, root), runs.Conformed(spark, src)
+    assert rows_of(drugs.drug_era(loaded.drug_exposure)) == rows_of(drugs.drug_era(raw.drug_exposure))
+    assert rows_of(conditions.condition_prevalence_by_year(loaded.condition_occurrence, loaded.observation_period)) \
+        == rows_of(conditions.condition_prevalence_by_year(raw.condition_occurrence, raw.observation_period))
