@@ -26,6 +26,7 @@ from cdmlake.operators.conform import (
     project,
     required_present,
 )
+from cdmlake.operators.frames import union_all
 from cdmlake.plans.contracts import Contract
 from cdmlake.plans.tables import CONTRACTS, LOAD_ORDER
 from cdmlake.sources.readers import read_source
@@ -111,12 +112,6 @@ def ordered_sources(paths: dict[str, str], contracts: tuple[Contract, ...] = LOA
     return [(c.table, paths[c.table]) for c in contracts]
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def audit_loads(spark: SparkSession, paths: dict[str, str],
                 contracts: tuple[Contract, ...] = LOAD_ORDER) -> DataFrame:
@@ -138,7 +133,7 @@ def audit_loads(spark: SparkSession, paths: dict[str, str],
                 (F.col("rows_read") - F.col("rows_kept")).alias("rows_dropped"),
             )
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -149,7 +144,7 @@ def row_count(df: DataFrame) -> DataFrame:
 def source_row_counts(spark: SparkSession, paths: dict[str, str],
                       contracts: tuple[Contract, ...] = LOAD_ORDER) -> DataFrame:
     """Row count of every raw source, repeats and NULLs included."""
-    return _union_all([
+    return union_all([
         row_count(read_source(spark, paths[c.table])).select(
             F.lit(c.source_table).alias("table_name"), "row_count")
         for c in contracts
@@ -245,7 +240,7 @@ def quarantine_rows(spark: SparkSession, paths: dict[str, str],
                 F.lit(c.table).alias("table_name"), "source_id",
                 missing_required(c).alias("missing"))
         )
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def write_cdm_parquet(spark: SparkSession, paths: dict[str, str], out_root: str,
@@ -271,4 +266,4 @@ def write_cdm_parquet(spark: SparkSession, paths: dict[str, str], out_root: str,
             F.lit(c.table).alias("table_name"), "rows_written",
             F.lit(len(back.columns)).cast("int").alias("columns_written"),
             null_only.cast("int").alias("null_only_columns")))
-    return _union_all(frames)
+    return union_all(frames)

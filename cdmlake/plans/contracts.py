@@ -56,8 +56,6 @@ class Contract:
     source_table: str
     fields: tuple[Field, ...]
     unsourced: tuple[tuple[str, str], ...] = field(default=())
-    # Whether the source arrives as delimited text with a header.
-    delimited_source: bool = False
 
     @property
     def columns(self) -> list[str]:

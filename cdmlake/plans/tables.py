@@ -34,7 +34,6 @@ CARE_SITE = Contract(
         Field("place_of_service_source_value", "string", width=50),
     ),
     unsourced=(("place_of_service_concept_id", "int"),),
-    delimited_source=True,
 )
 
 PERSON = Contract(

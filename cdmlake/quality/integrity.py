@@ -16,15 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmlake.analytics.observation import merged_periods
+from cdmlake.operators.frames import union_all
 from cdmlake.operators.joins import broadcast_if_small
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids held by two or more kept rows: copies, and distinct versions among them.
@@ -39,7 +34,7 @@ def duplicate_ids(tables: dict[str, DataFrame]) -> DataFrame:
             F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
         ).where(F.col("copies") >= 2).select(
             F.lit(name).alias("table_name"), F.col(key).alias("id"), "copies", "versions"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def conflicting_person_records(person: DataFrame) -> DataFrame:
@@ -66,7 +61,7 @@ def _stack_counts(tables: dict[str, DataFrame], keys: list, where=None) -> DataF
         src = df if where is None else df.where(where)
         frames.append(src.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
                       .select(F.lit(name).alias("table_name"), "*"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def _per_table(tagged: DataFrame, names: list[str], *aggs) -> DataFrame:
@@ -138,7 +133,7 @@ def date_order_violations(spans: dict[str, tuple[DataFrame, str, str]]) -> DataF
             F.count_if(F.col(end) < F.col(start)).alias("reversed_rows"),
             F.max(F.when(back > 0, back)).cast("int").alias("max_reversal_days"),
         ).select(F.lit(name).alias("table_name"), "rows", "reversed_rows", "max_reversal_days"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def _event_days(events: dict[str, tuple[DataFrame, str]]) -> DataFrame:

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmlake.functions import casts
+from cdmlake.operators.frames import union_all
 from cdmlake.plans.contracts import Contract
 from cdmlake.plans.tables import LOAD_ORDER
 
 _INTEGRAL_OR_TEXT = (T.ByteType, T.ShortType, T.LongType, T.StringType)
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def _unpivot(agg_row: DataFrame, entries: list[tuple], schema: str) -> DataFrame:
     """Turn one wide aggregate row into one row per entry.
@@ -66,7 +61,7 @@ def cast_failure_profile(sources: dict[str, DataFrame], contracts: tuple[Contrac
         if entries:
             frames.append(_unpivot(raw.agg(*aggs), entries,
                                    "table_name string, column_name string, source_non_null bigint, failed bigint"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def truncation_profile(sources: dict[str, DataFrame], contracts: tuple[Contract, ...] = LOAD_ORDER) -> DataFrame:
@@ -86,7 +81,7 @@ def truncation_profile(sources: dict[str, DataFrame], contracts: tuple[Contract,
         frames.append(_unpivot(
             raw.agg(*aggs), entries,
             "table_name string, column_name string, width int, source_non_null bigint, cut bigint, max_length int"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def column_completeness(sources: dict[str, DataFrame]) -> DataFrame:
@@ -113,7 +108,7 @@ def column_completeness(sources: dict[str, DataFrame]) -> DataFrame:
         frames.append(out.select(
             "table_name", "column_name", "rows", "null_count",
             F.try_divide(F.col("null_count"), F.col("rows")).alias("null_fraction"), "blank_count"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def exact_duplicate_rows(sources: dict[str, DataFrame]) -> DataFrame:
@@ -131,7 +126,7 @@ def exact_duplicate_rows(sources: dict[str, DataFrame]) -> DataFrame:
             F.count_if(F.col("n") >= 2).alias("repeated_groups"),
         ).select(F.lit(table).alias("table_name"), "rows", "distinct_rows",
                  (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "repeated_groups"))
-    return _union_all(frames)
+    return union_all(frames)
 
 
 def late_arriving_rows(events: dict[str, tuple[DataFrame, str]], late_days: int = 90) -> DataFrame:
@@ -152,4 +147,4 @@ def late_arriving_rows(events: dict[str, tuple[DataFrame, str]], late_days: int
             F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
             F.max(delay).cast("int").alias("max_delay_days"),
         ).select(F.lit(table).alias("table_name"), "extract_month", "rows", "late_rows", "max_delay_days"))
-    return _union_all(frames)
+    return union_all(frames)
