@@ -240,3 +240,25 @@ def test_visits_by_state_broadcasts_the_site_dimension(spark):
 def test_sweeps_stay_jvm_side(spark, name):
     plan = _plan(getattr(runs, name)(spark, data_dir("sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_readmission_model_ranks_held_out_stays_better_than_chance(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    scored = runs.readmission_risk_model(spark, data_dir("sf0.1"))
+    test = scored.where("split = 'test'").selectExpr("cast(readmitted as double) AS label", "risk_score")
+    assert test.where("label = 1").count() > 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label").evaluate(test)
+    assert auc > 0.6
+
+
+def test_case_mix_clusters_cover_every_site_and_repeat(spark):
+    src = data_dir("sf0.01")
+    a = {r.care_site_id: r for r in runs.care_site_case_mix_clusters(spark, src).collect()}
+    b = {r.care_site_id: r.cluster for r in runs.care_site_case_mix_clusters(spark, src).collect()}
+    v = runs.conformed_table(spark, src, "visit_occurrence")
+    c = runs.conformed_table(spark, src, "condition_occurrence")
+    sites_with_records = {r.care_site_id for r in v.where("care_site_id IS NOT NULL").join(
+        c.select("visit_occurrence_id").distinct(), "visit_occurrence_id").select("care_site_id").distinct().collect()}
+    assert sites_with_records <= set(a)
+    assert {k: r.cluster for k, r in a.items()} == b
+    assert len({r.cluster for r in a.values()}) <= 4
