@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cdmlake", **conf: str) -> SparkSession:
-    """A session tuned for these jobs: AQE with skew-join handling, UTC, no UI."""
+    """A session tuned for these jobs: AQE with skew-join handling, RocksDB stream state, UTC, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "cdmlake", **conf:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (per-id versions) kept on local disk, not executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():
