@@ -47,10 +47,18 @@ class CommittedFolders:
 
     def commit(self, name: str, attempt_path: str) -> None:
         # The marker's own _SUCCESS file appears only once it is fully written.
-        self.spark.createDataFrame([(attempt_path,)], "path string").coalesce(1).write.json(self._marker(name))
+        self.spark.createDataFrame([(name, attempt_path)], "name string, path string").coalesce(1) \
+            .write.json(self._marker(name))
+
+    def committed_paths(self) -> dict[str, str]:
+        """Every committed name and its folder, read in one small job."""
+        if not path_exists(self.spark, f"{self.root}/_committed"):
+            return {}
+        markers = self.spark.read.schema("name string, path string").json(f"{self.root}/_committed/*/part-*")
+        return {r["name"]: r["path"] for r in markers.collect()}
 
     def committed_path(self, name: str) -> str:
-        return self.spark.read.json(self._marker(name)).first()["path"]
+        return self.spark.read.schema("name string, path string").json(self._marker(name)).first()["path"]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.committed_path(name))
@@ -78,7 +86,8 @@ def resume_interrupted_load(spark: SparkSession, source_dir: str, overrides: dic
         if before_commit:
             before_commit(c.table)
         store.commit(c.table, attempt)
-    frames = [store.read(c.table).agg(F.count(F.lit(1)).alias("rows_in_target"))
+    committed = store.committed_paths()
+    frames = [spark.read.parquet(committed[c.table]).agg(F.count(F.lit(1)).alias("rows_in_target"))
               .select(F.lit(c.table).alias("table_name"), "rows_in_target") for c in LOAD_ORDER]
     out = frames[0]
     for f in frames[1:]:
@@ -120,7 +129,10 @@ def incremental_load(spark: SparkSession, source_path: str, cutoffs: list[str],
         if before_commit:
             before_commit(k)
         store.commit(name, attempt)
-    committed = [store.committed_path(f"measurement_window_{k:05d}") for k in range(len(cutoffs))]
+    paths = store.committed_paths()
+    committed = [paths[f"measurement_window_{k:05d}"] for k in range(len(cutoffs))]
+    if not committed:
+        return spark.createDataFrame([], MEASUREMENT.output_schema())
     return spark.read.schema(MEASUREMENT.output_schema()).parquet(*committed)
 
 
