@@ -13,11 +13,25 @@ read the care site extract from delimited text instead of Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cdmlake.analytics import approx, conditions, drugs, models, observation, population, visits
+from cdmlake.functions.casts import to_date, to_int, to_timestamp
 from cdmlake.jobs import load as L
-from cdmlake.plans.tables import CONTRACTS, LOAD_ORDER
+from cdmlake.operators import audit as audit_ops
+from cdmlake.operators.conform import field_column, keep_valid, pad, project
+from cdmlake.plans.tables import (
+    CARE_SITE,
+    CONDITION_FROM_MEASUREMENT,
+    CONTRACTS,
+    DRUG_EXPOSURE,
+    EVENT_DATES,
+    LOAD_ORDER,
+    LOCATION,
+)
+from cdmlake.quality import integrity, profiles
 from cdmlake.session import new_run_dir
-from cdmlake.sources import sinks
+from cdmlake.sources import readers, sinks
 from cdmlake.sources.readers import source_paths
 
 
@@ -175,14 +189,12 @@ def write_cdm_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pad_cdm_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed drug exposures at the target's full width, unsourced columns NULL."""
-    from cdmlake.operators.conform import pad
     return pad(conformed_table(spark, source_dir, "drug_exposure"), CONTRACTS["drug_exposure"])
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first n conformed measurements in a repeatable order, for a check by eye."""
-    from cdmlake.operators.audit import preview
-    return preview(conformed_table(spark, source_dir, "measurement"), n)
+    return audit_ops.preview(conformed_table(spark, source_dir, "measurement"), n)
 
 
 def export_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,13 +218,11 @@ def export_csv_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def person_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons and rows per gender concept and decade of birth."""
-    from cdmlake.analytics import population
     return population.person_demographics(Conformed(spark, source_dir).person)
 
 
 def person_domain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per person: record counts per table, first and last event dates."""
-    from cdmlake.analytics import population
     t = Conformed(spark, source_dir)
     return population.person_domain_summary(t.person, t.visit_occurrence, t.condition_occurrence,
                                             t.drug_exposure, t.measurement)
@@ -220,8 +230,6 @@ def person_domain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed records and persons per clinical table and event month."""
-    from cdmlake.analytics import population
-    from cdmlake.plans.tables import EVENT_DATES
     t = Conformed(spark, source_dir)
     return population.monthly_record_counts(
         {name: (getattr(t, name), col) for name, col in EVENT_DATES.items()})
@@ -229,63 +237,53 @@ def monthly_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def age_at_first_visit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per ten-year age band at their first visit."""
-    from cdmlake.analytics import population
     t = Conformed(spark, source_dir)
     return population.age_at_first_visit(t.person, t.visit_occurrence)
 
 
 def measurement_value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, persons and share of each result code per measurement concept."""
-    from cdmlake.analytics import population
     return population.measurement_value_distribution(Conformed(spark, source_dir).measurement)
 
 
 def measurements_per_person_top(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty persons with the most measurement rows."""
-    from cdmlake.analytics import population
     return population.measurements_per_person_top(Conformed(spark, source_dir).measurement)
 
 
 def visits_per_care_site_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits and patients per care site and calendar month."""
-    from cdmlake.analytics import visits
     return visits.visits_per_care_site_month(Conformed(spark, source_dir).visit_occurrence)
 
 
 def visit_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length-of-stay statistics per visit concept."""
-    from cdmlake.analytics import visits
     return visits.visit_length_stats(Conformed(spark, source_dir).visit_occurrence)
 
 
 def visits_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits and patients per state of the visit's care site."""
-    from cdmlake.analytics import visits
     t = Conformed(spark, source_dir)
     return visits.visits_by_state(t.visit_occurrence, t.care_site, t.location)
 
 
 def readmission_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of inpatient stays readmitted within 30 days, per year."""
-    from cdmlake.analytics import visits
     return visits.readmission_30d(Conformed(spark, source_dir).visit_occurrence)
 
 
 def time_between_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visit days and gaps between them, per person."""
-    from cdmlake.analytics import visits
     return visits.time_between_visits(Conformed(spark, source_dir).visit_occurrence)
 
 
 def merge_overlapping_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's overlapping or next-day visits merged into stays."""
-    from cdmlake.analytics import visits
     return visits.merge_overlapping_visits(Conformed(spark, source_dir).visit_occurrence)
 
 
 def visit_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per visit, the diagnoses, drug records and measurements that refer to it."""
-    from cdmlake.analytics import visits
     t = Conformed(spark, source_dir)
     return visits.visit_activity_summary(t.visit_occurrence, t.condition_occurrence, t.drug_exposure,
                                          t.measurement)
@@ -293,76 +291,64 @@ def visit_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def condition_prevalence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly period prevalence of each condition concept among observed persons."""
-    from cdmlake.analytics import conditions
     t = Conformed(spark, source_dir)
     return conditions.condition_prevalence_by_year(t.condition_occurrence, t.observation_period)
 
 
 def condition_incidence_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly new cases of each condition concept among observed persons."""
-    from cdmlake.analytics import conditions
     t = Conformed(spark, source_dir)
     return conditions.condition_incidence_by_year(t.condition_occurrence, t.observation_period)
 
 
 def top_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten condition concepts diagnosed in the most persons."""
-    from cdmlake.analytics import conditions
     return conditions.top_conditions(Conformed(spark, source_dir).condition_occurrence)
 
 
 def condition_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of condition concepts shared by at least five persons."""
-    from cdmlake.analytics import conditions
     return conditions.condition_cooccurrence(Conformed(spark, source_dir).condition_occurrence)
 
 
 def condition_then_drug_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons starting a drug within 30 days of their first diagnosis of concept 2000001."""
-    from cdmlake.analytics import conditions
     t = Conformed(spark, source_dir)
     return conditions.condition_then_drug_cohort(t.condition_occurrence, t.drug_exposure)
 
 
 def condition_era(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition eras with a 30-day persistence window."""
-    from cdmlake.analytics import conditions
     return conditions.condition_era(Conformed(spark, source_dir).condition_occurrence)
 
 
 def drug_utilization_by_concept(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records, persons and exposure days per drug concept."""
-    from cdmlake.analytics import drugs
     return drugs.drug_utilization_by_concept(Conformed(spark, source_dir).drug_exposure)
 
 
 def drug_era(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drug eras allowing gaps of up to 30 days."""
-    from cdmlake.analytics import drugs
     return drugs.drug_era(Conformed(spark, source_dir).drug_exposure)
 
 
 def concurrent_drugs_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest number of distinct drugs in use on one day, per person."""
-    from cdmlake.analytics import drugs
     return drugs.concurrent_drugs_per_person(Conformed(spark, source_dir).drug_exposure)
 
 
 def merge_observation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's overlapping or adjacent observation periods merged."""
-    from cdmlake.analytics import observation
     return observation.merged_periods(Conformed(spark, source_dir).observation_period)
 
 
 def observed_person_days_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons and person-days under observation per calendar year."""
-    from cdmlake.analytics import observation
     return observation.observed_person_days_by_year(Conformed(spark, source_dir).observation_period)
 
 
 def event_days(t: Conformed) -> DataFrame:
     """Every (person_id, day) on which a conformed clinical event starts or ends."""
-    from pyspark.sql import functions as F
     parts = [
         t.visit_occurrence.select("person_id", F.col("visit_start_date").alias("day")),
         t.visit_occurrence.select("person_id", F.col("visit_end_date").alias("day")),
@@ -379,34 +365,28 @@ def event_days(t: Conformed) -> DataFrame:
 
 def derive_observation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observation periods derived from event dates, split at pauses over a year."""
-    from cdmlake.analytics import observation
     return observation.derive_observation_periods(event_days(Conformed(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- data quality
 
 def _raw_by_target(spark: SparkSession, source_dir: str, tables=None) -> dict[str, DataFrame]:
-    from cdmlake.sources.readers import read_source
     paths = paths_for(source_dir)
-    return {c.table: read_source(spark, paths[c.table]) for c in LOAD_ORDER if tables is None or c.table in tables}
+    return {c.table: readers.read_source(spark, paths[c.table]) for c in LOAD_ORDER if tables is None or c.table in tables}
 
 
 def _raw_by_source(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    from cdmlake.sources.readers import read_source
     paths = paths_for(source_dir)
-    return {c.source_table: read_source(spark, paths[c.table]) for c in LOAD_ORDER}
+    return {c.source_table: readers.read_source(spark, paths[c.table]) for c in LOAD_ORDER}
 
 
 def cast_failure_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per converted int column: source values present, and those that become NULL."""
-    from cdmlake.quality import profiles
     return profiles.cast_failure_profile(_raw_by_target(spark, source_dir))
 
 
 def truncation_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per width-limited text column: values present, values cut, longest value."""
-    from cdmlake.plans.tables import CARE_SITE, DRUG_EXPOSURE, LOCATION
-    from cdmlake.quality import profiles
     contracts = (DRUG_EXPOSURE, CARE_SITE, LOCATION)
     raw = _raw_by_target(spark, source_dir, {c.table for c in contracts})
     return profiles.truncation_profile(raw, contracts)
@@ -414,13 +394,11 @@ def truncation_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw source column: NULLs, NULL fraction and blank text values."""
-    from cdmlake.quality import profiles
     return profiles.column_completeness(_raw_by_source(spark, source_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw source table: rows that repeat another row exactly."""
-    from cdmlake.quality import profiles
     return profiles.exact_duplicate_rows(_raw_by_source(spark, source_dir))
 
 
@@ -435,21 +413,18 @@ LATE_EVENT_DATES = {
 
 def late_arriving_rows(spark: SparkSession, source_dir: str, late_days: int = 90) -> DataFrame:
     """Per event table and extract month: rows exported over 90 days after their event."""
-    from cdmlake.quality import profiles
     raw = _raw_by_source(spark, source_dir)
     return profiles.late_arriving_rows({t: (raw[t], c) for t, c in LATE_EVENT_DATES.items()}, late_days)
 
 
 def duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids occurring in two or more kept rows of a conformed table."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.duplicate_ids({c.table: getattr(t, c.table) for c in LOAD_ORDER})
 
 
 def conflicting_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons sent more than once with different demographics."""
-    from cdmlake.quality import integrity
     return integrity.conflicting_person_records(Conformed(spark, source_dir).person)
 
 
@@ -458,14 +433,12 @@ CLINICAL_TABLES = ("observation_period", "visit_occurrence", "condition_occurren
 
 def orphan_person_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed clinical records whose person is not a conformed person."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.orphan_person_refs(t.person, {n: getattr(t, n) for n in CLINICAL_TABLES})
 
 
 def orphan_visit_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed records whose visit is missing or belongs to another person."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     names = ("condition_occurrence", "drug_exposure", "measurement")
     return integrity.orphan_visit_refs(t.visit_occurrence, {n: getattr(t, n) for n in names})
@@ -473,21 +446,18 @@ def orphan_visit_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def visit_unknown_care_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Care site ids used by visits that no conformed care site carries."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.visit_unknown_care_site(t.visit_occurrence, t.care_site)
 
 
 def care_site_unknown_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed care sites whose location id names no conformed location."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.care_site_unknown_location(t.care_site, t.location)
 
 
 def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table, conformed spans whose end precedes their start."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.date_order_violations({
         "observation_period": (t.observation_period, "observation_period_start_date",
@@ -498,27 +468,23 @@ def date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _event_tables(t: Conformed) -> dict[str, tuple[DataFrame, str]]:
-    from cdmlake.plans.tables import EVENT_DATES
     return {name: (getattr(t, name), col) for name, col in EVENT_DATES.items()}
 
 
 def events_outside_observation_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed events dated outside every observation period of their person."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.events_outside_observation_period(t.observation_period, _event_tables(t))
 
 
 def events_before_birth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed events dated in a year before their person's birth year."""
-    from cdmlake.quality import integrity
     t = Conformed(spark, source_dir)
     return integrity.events_before_birth(t.person, _event_tables(t))
 
 
 def birth_date_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed person rows with impossible or inconsistent birth date parts."""
-    from cdmlake.quality import integrity
     return integrity.birth_date_plausibility(Conformed(spark, source_dir).person)
 
 
@@ -526,32 +492,27 @@ def birth_date_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_persons_per_concept(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct persons per measurement concept (HyperLogLog, 1% error)."""
-    from cdmlake.analytics import approx
     return approx.approx_distinct_persons_per_concept(Conformed(spark, source_dir).measurement)
 
 
 def approx_visit_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile length of stay per visit concept."""
-    from cdmlake.analytics import approx
     return approx.approx_visit_length_quantiles(Conformed(spark, source_dir).visit_occurrence)
 
 
 def approx_top_measurement_concepts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measurement concepts with at least 1% of all results, from one bounded-memory pass."""
-    from cdmlake.analytics import approx
     return approx.approx_top_measurement_concepts(Conformed(spark, source_dir).measurement)
 
 
 def sample_persons_with_records(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                                 seed: int = 42) -> DataFrame:
     """Every conformed measurement of a repeatable 1% sample of persons."""
-    from cdmlake.analytics import approx
     return approx.sample_persons(Conformed(spark, source_dir).measurement, fraction, seed)
 
 
 def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of a logistic readmission model for every inpatient stay."""
-    from cdmlake.analytics import models
     t = Conformed(spark, source_dir)
     return models.readmission_risk_model(t.person, t.visit_occurrence, t.condition_occurrence,
                                          t.drug_exposure, t.measurement)
@@ -559,20 +520,17 @@ def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def care_site_case_mix_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Care sites clustered by the conditions and drugs recorded at their visits."""
-    from cdmlake.analytics import models
     t = Conformed(spark, source_dir)
     return models.care_site_case_mix_clusters(t.visit_occurrence, t.condition_occurrence, t.drug_exposure)
 
 
 def care_site_sharing_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Networks of care sites sharing at least three patients."""
-    from cdmlake.analytics import models
     return models.care_site_sharing_components(Conformed(spark, source_dir).visit_occurrence)
 
 
 def load_condition_from_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load conditions recorded as coded measurement results into condition_occurrence."""
-    from cdmlake.plans.tables import CONDITION_FROM_MEASUREMENT
     target = sinks.FolderTarget(new_run_dir(spark, "load-condition-from-measurement"))
     L.load_table(spark, CONDITION_FROM_MEASUREMENT, f"{source_dir.rstrip('/')}/tb_measurement.parquet", target)
     return target.read(spark, CONDITION_FROM_MEASUREMENT.table)
@@ -582,25 +540,21 @@ def load_condition_from_measurement(spark: SparkSession, source_dir: str) -> Dat
 # Each step of a load on its own, over a real extract, for inspection.
 
 def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    from cdmlake.sources.readers import read_source
-    return read_source(spark, paths_for(source_dir)[table])
+    return readers.read_source(spark, paths_for(source_dir)[table])
 
 
 def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw measurement extract with its own Parquet schema."""
-    from cdmlake.sources.readers import scan_parquet as scan
-    return scan(spark, paths_for(source_dir)["measurement"])
+    return readers.scan_parquet(spark, paths_for(source_dir)["measurement"])
 
 
 def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measurements projected and converted to the contract's columns, before any row is dropped."""
-    from cdmlake.operators.conform import project
     return project(_raw(spark, source_dir, "measurement"), CONTRACTS["measurement"])
 
 
 def rename_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drug exposure end dates filled from the differently named source column."""
-    from cdmlake.operators.conform import field_column
     raw = _raw(spark, source_dir, "drug_exposure")
     end = [f for f in CONTRACTS["drug_exposure"].fields if f.name == "drug_exposure_end_date"][0]
     return raw.select("drug_exposure_id", field_column(raw, end))
@@ -608,22 +562,18 @@ def rename_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_null_required(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted measurements without the rows missing a required value."""
-    from cdmlake.operators.conform import keep_valid, project
     c = CONTRACTS["measurement"]
     return keep_valid(project(_raw(spark, source_dir, "measurement"), c), c)
 
 
 def pad_missing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed measurements at the target's full width, unsourced columns NULL."""
-    from cdmlake.operators.conform import pad
     return pad(conformed_table(spark, source_dir, "measurement"), CONTRACTS["measurement"])
 
 
 def cast_narrow_int(spark: SparkSession, source_dir: str) -> DataFrame:
     """64-bit visit ids narrowed to int; values outside 32 bits become NULL."""
-    from pyspark.sql import functions as F
 
-    from cdmlake.functions.casts import to_int
     raw = _raw(spark, source_dir, "visit_occurrence")
     src = raw.schema["visit_occurrence_id"].dataType
     return raw.select(F.col("visit_occurrence_id").alias("source_value"),
@@ -632,9 +582,7 @@ def cast_narrow_int(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_string_int(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drug type codes written as text, parsed to int under the lenient rule."""
-    from pyspark.sql import functions as F
 
-    from cdmlake.functions.casts import to_int
     raw = _raw(spark, source_dir, "drug_exposure")
     src = raw.schema["drug_type_concept_id"].dataType
     return raw.select(F.col("drug_type_concept_id").alias("source_value"),
@@ -643,9 +591,7 @@ def cast_string_int(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observation period start times converted to calendar dates."""
-    from pyspark.sql import functions as F
 
-    from cdmlake.functions.casts import to_date
     raw = _raw(spark, source_dir, "observation_period")
     c = "observation_period_start_date"
     return raw.select(F.col(c).alias("source_value"), to_date(F.col(c), raw.schema[c].dataType).alias("value"))
@@ -653,9 +599,7 @@ def cast_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cast_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth date-times converted to session timestamps."""
-    from pyspark.sql import functions as F
 
-    from cdmlake.functions.casts import to_timestamp
     raw = _raw(spark, source_dir, "person")
     c = "birth_datetime"
     return raw.select(F.col(c).alias("source_value"), to_timestamp(F.col(c), raw.schema[c].dataType).alias("value"))
@@ -663,7 +607,6 @@ def cast_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def truncate_string(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location text cut to its target widths by code point."""
-    from cdmlake.operators.conform import project
     return project(_raw(spark, source_dir, "location"), CONTRACTS["location"]).drop("location_id")
 
 
@@ -674,8 +617,7 @@ def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, kept and dropped by the measurement load, in one pass."""
-    from cdmlake.operators.audit import drop_audit as audit
-    return audit(_raw(spark, source_dir, "measurement"), CONTRACTS["measurement"])
+    return audit_ops.drop_audit(_raw(spark, source_dir, "measurement"), CONTRACTS["measurement"])
 
 
 def load_tables(spark: SparkSession, source_dir: str) -> DataFrame:
