@@ -70,10 +70,6 @@ class Contract:
         """The table's id column: its first output column."""
         return self.fields[0].name
 
-    @property
-    def full_width(self) -> int:
-        return len(self.fields) + len(self.unsourced)
-
     def output_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, SPARK_TYPES[f.dtype]) for f in self.fields])
 

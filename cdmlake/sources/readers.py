@@ -51,7 +51,3 @@ def source_paths(source_dir: str, contracts: tuple[Contract, ...] = LOAD_ORDER)
     base = source_dir.rstrip("/")
     return {c.table: f"{base}/{c.source_table}.parquet" for c in contracts}
 
-
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw source table, such as ``tb_person``, from a folder."""
-    return scan_parquet(spark, f"{source_dir.rstrip('/')}/{name}.parquet")

@@ -203,6 +203,8 @@ def test_pad_keeps_source_end_date_out_of_the_padded_datetime(spark):
     assert len(out.columns) == 23
     assert out.where(F.col("drug_exposure_end_datetime").isNotNull()).count() == 0
     assert dict(out.dtypes)["quantity"] == "decimal(38,10)"
+    full = CONTRACTS["drug_exposure"].full_schema()
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in full.fields]
 
 
 def test_describe_schema_lists_53_columns_34_required(spark):
