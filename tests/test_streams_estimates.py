@@ -262,3 +262,25 @@ def test_case_mix_clusters_cover_every_site_and_repeat(spark):
     assert sites_with_records <= set(a)
     assert {k: r.cluster for k, r in a.items()} == b
     assert len({r.cluster for r in a.values()}) <= 4
+
+
+def test_stream_stopped_between_write_and_commit_repeats_nothing(spark, monkeypatch):
+    src, folder, tagged = _arrivals(spark, "sf0.001", files=2)
+    _deliver(tagged, folder, [1, 2])
+    root = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
+    target, checkpoint = f"{root}/target", f"{root}/checkpoint"
+    real_commit = S.BatchLedger.commit
+    calls = {"n": 0}
+
+    def failing_commit(self, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped after writing batch data, before its commit")
+        return real_commit(self, *args, **kwargs)
+
+    monkeypatch.setattr(S.BatchLedger, "commit", failing_commit)
+    with pytest.raises(Exception):
+        S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    monkeypatch.setattr(S.BatchLedger, "commit", real_commit)
+    out = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    assert rows_of(out) == rows_of(runs.conformed_table(spark, data_dir("sf0.001"), "measurement"))
