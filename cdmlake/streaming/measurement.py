@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdmlake.jobs.recovery import VersionedTable, conformed_with_extract_time
+from cdmlake.jobs.recovery import conformed_with_extract_time
 from cdmlake.operators.conform import KEPT, check_source, flag_kept
+from cdmlake.operators.frames import union_all
 from cdmlake.plans.tables import MEASUREMENT
 from cdmlake.session import path_exists
 
@@ -165,52 +166,73 @@ def _daily_counts(partials: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"), F.countDistinct("person_id").alias("persons"))
 
 
+COUNTS_SCHEMA = "measurement_date date, measurement_concept_id int, rows bigint, persons bigint"
+MONTHS_MARKER = "batch_id long, path string, months array<date>"
+
+
+def _current_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """The counts table: each month taken from the latest batch that refreshed it."""
+    markers_path = f"{counts_root}/_batches"
+    if not path_exists(spark, markers_path):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    markers = spark.read.schema(MONTHS_MARKER).json(f"{markers_path}/*/part-*")
+    latest = markers.select("batch_id", "path", F.explode("months").alias("month")) \
+        .groupBy("month").agg(F.max_by("path", "batch_id").alias("path"))
+    by_path: dict[str, list] = {}
+    for r in latest.collect():
+        by_path.setdefault(r["path"], []).append(r["month"])
+    parts = [spark.read.schema(COUNTS_SCHEMA).parquet(p).where(_month().isin(months))
+             for p, months in by_path.items()]
+    return union_all(parts) if parts else spark.createDataFrame([], COUNTS_SCHEMA)
+
+
 def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
                                     checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Rows and distinct persons per (measurement date, concept), updated after every batch.
 
     Each batch stores its rows counted per (date, concept, person) in one
-    partials table partitioned by month and write attempt. The counts table is
-    then refreshed for the months the batch touched only - reading just those
-    month partitions of committed attempts - and written as a new version; late
-    rows simply touch older months. The counts table is bounded by calendar
-    days times concepts, not by the number of rows.
+    partials table partitioned by month and write attempt. The counts of the
+    months the batch touched are then recomputed - reading just those month
+    partitions of committed attempts - and written with a marker naming the
+    months they replace; untouched months are never rewritten, and late rows
+    simply touch older months. A month's counts are bounded by its days times
+    the concepts, not by the number of rows.
     """
     ledger = BatchLedger(spark, f"{target_root}/partials_log")
     partials_root = f"{target_root}/partials"
-    counts = VersionedTable(spark, f"{target_root}/counts")
+    counts_root = f"{target_root}/counts"
     check_source(spark.createDataFrame([], schema), MEASUREMENT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
+        if not ledger.is_committed(batch_id):
+            kept = flag_kept(batch, MEASUREMENT).where(F.col(KEPT))
+            attempt = uuid.uuid4().hex
+            partial = kept.groupBy("measurement_date", "measurement_concept_id", "person_id").agg(
+                F.count(F.lit(1)).alias("n")).withColumn("month", _month()).withColumn("attempt", F.lit(attempt))
+            partial.write.partitionBy("month", "attempt").mode("append").parquet(partials_root)
+            ledger.commit(batch_id, attempt)
+        marker = f"{counts_root}/_batches/batch-{batch_id:012d}"
+        if path_exists(spark, marker + "/_SUCCESS"):
             return
-        kept = flag_kept(batch, MEASUREMENT).where(F.col(KEPT))
-        attempt = uuid.uuid4().hex
-        partial = kept.groupBy("measurement_date", "measurement_concept_id", "person_id").agg(
-            F.count(F.lit(1)).alias("n")).withColumn("month", _month()).withColumn("attempt", F.lit(attempt))
-        partial.write.partitionBy("month", "attempt").mode("append").parquet(partials_root)
-        ledger.commit(batch_id, attempt)
+        this_attempt = ledger.markers().where(F.col("batch_id") == batch_id).first()["path"]
         # The months one batch touches are bounded by the calendar; as literals
         # they prune the partials to those month folders only.
-        touched = [r[0] for r in kept.select(_month()).distinct().collect()]
+        touched = [r[0] for r in spark.read.schema(DAILY_PARTIAL_SCHEMA + ", month date, attempt string")
+                   .parquet(partials_root).where(F.col("attempt") == this_attempt)
+                   .select("month").distinct().collect()]
         if not touched:
             return
-        in_touched = _month().isin(touched)
         committed = ledger.markers().select(F.col("path").alias("attempt"))
         partials = spark.read.schema(DAILY_PARTIAL_SCHEMA + ", month date, attempt string") \
             .parquet(partials_root).where(F.col("month").isin(touched)) \
             .join(F.broadcast(committed), "attempt", "left_semi")
-        refreshed = _daily_counts(partials)
-        current = counts.read()
-        if current is not None:
-            refreshed = current.where(~in_touched).unionByName(refreshed)
-        counts.write_version(refreshed)
+        out = f"{counts_root}/data/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}"
+        _daily_counts(partials).write.mode("errorifexists").parquet(out)
+        spark.createDataFrame([(batch_id, out, touched)], MONTHS_MARKER).coalesce(1).write.json(marker)
 
     _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch),
          checkpoint)
-    current = counts.read()
-    return current if current is not None else spark.createDataFrame(
-        [], "measurement_date date, measurement_concept_id int, rows bigint, persons bigint")
+    return _current_counts(spark, counts_root)
 
 
 LATE_SCHEMA = "measurement_date date, measurement_concept_id int, on_time bigint, set_aside bigint"
