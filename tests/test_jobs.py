@@ -259,3 +259,19 @@ def test_reports_over_loaded_tables_match_reports_over_raw_extracts(spark):
     assert rows_of(drugs.drug_era(loaded.drug_exposure)) == rows_of(drugs.drug_era(raw.drug_exposure))
     assert rows_of(conditions.condition_prevalence_by_year(loaded.condition_occurrence, loaded.observation_period)) \
         == rows_of(conditions.condition_prevalence_by_year(raw.condition_occurrence, raw.observation_period))
+
+
+def test_audit_of_empty_and_all_failing_sources(spark):
+    src = data_dir("sf0.001")
+    schema = spark.read.parquet(f"{src}/tb_location.parquet").schema
+    empty = tempfile.mkdtemp(dir="/tmp") + "/tb_location.parquet"
+    spark.createDataFrame([], schema).write.parquet(empty)
+    failing = tempfile.mkdtemp(dir="/tmp") + "/tb_location.parquet"
+    spark.read.parquet(f"{src}/tb_location.parquet").withColumn(
+        "location_id", F.lit(None).cast("bigint")).write.parquet(failing)
+    n = spark.read.parquet(failing).count()
+    for path, expected in ((empty, (0, 0, 0)), (failing, (n, 0, n))):
+        audit = L.audit_loads(spark, {**source_paths(src), "location": path}, (CONTRACTS["location"],)).first()
+        assert (audit.rows_read, audit.rows_kept, audit.rows_dropped) == expected
+        result = L.load_table(spark, CONTRACTS["location"], path, sinks.FolderTarget(tempfile.mkdtemp(dir="/tmp")))
+        assert (result.rows_read, result.rows_kept, result.rows_dropped) == expected
