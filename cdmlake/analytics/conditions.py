@@ -73,7 +73,12 @@ def condition_cooccurrence(conditions: DataFrame, min_persons: int = 5) -> DataF
 
 def condition_then_drug_cohort(conditions: DataFrame, drugs: DataFrame, concept: int = 2000001,
                                window_days: int = 30) -> DataFrame:
-    """Persons whose first diagnosis of ``concept`` is followed by a drug start within the window."""
+    """Persons whose first diagnosis of ``concept`` is followed by a drug start within the window.
+
+    Drug records are reduced to distinct (person, concept, start day) before
+    the join, so even a person holding a large share of all records brings at
+    most one row per concept and day; the other side has one row per person.
+    """
     index = conditions.where(F.col("condition_concept_id") == concept).groupBy("person_id").agg(
         F.min("condition_start_date").alias("index_date"))
     starts = drugs.select("person_id", "drug_concept_id", "drug_exposure_start_date").distinct()
