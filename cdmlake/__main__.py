@@ -19,13 +19,15 @@ from cdmlake.sources.sinks import write_csv
 
 
 def jobs() -> dict:
-    """Public functions of cdmlake.runs that take (spark, source_dir)."""
+    """Public functions of cdmlake.runs that run with just (spark, source_dir)."""
     out = {}
     for name, fn in inspect.getmembers(runs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != runs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        takes_folder = [p.name for p in params[:2]] == ["spark", "source_dir"]
+        rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+        if takes_folder and rest_optional:
             out[name] = fn
     return out
 
