@@ -1,0 +1 @@
+"""Clinical reports, estimates and models over conformed tables."""

@@ -1,0 +1 @@
+"""Column conversions: narrowing, parsing, dates, timestamps and cutting text."""

@@ -1,0 +1 @@
+"""DataFrame operators: conforming, audits, interval sweeps, pair counts, components, joins."""

@@ -1,0 +1 @@
+"""Declarative contracts of the target tables."""

@@ -1,0 +1 @@
+"""Reading raw extracts and writing targets: Parquet, delimited text, JDBC."""
