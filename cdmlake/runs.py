@@ -176,9 +176,16 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every row the loads drop, with the required columns that were NULL, kept in a table."""
+    """Load the eight tables and keep every row they drop in a quarantine table.
+
+    Kept rows go to their target tables exactly as the plain loads write them;
+    dropped rows, with the required columns that were NULL, go to
+    ``quarantine`` in the same target. Returns the quarantine table.
+    """
+    paths = paths_for(source_dir)
     target = sinks.FolderTarget(new_run_dir(spark, "quarantine"))
-    target.append(L.quarantine_rows(spark, paths_for(source_dir)), "quarantine")
+    L.load_tables(spark, L.ordered_sources(paths), target)
+    target.append(L.quarantine_rows(spark, paths), "quarantine")
     return target.read(spark, "quarantine")
 
 
