@@ -16,12 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def add_columns(df: DataFrame, inputs: list[str], added: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
+def add_columns(df: DataFrame, inputs: list[str], added: str, start: Callable[[], Callable],
+                whole_batches: bool = False) -> DataFrame:
     """Append the columns ``added`` (a DDL string), computed row by row from ``inputs``.
 
     ``start`` runs once in each task and returns the row function, so tables that
     the function needs are built once a task. Rows stream through in Arrow
-    batches. A column of ``df`` that has the name of an added one is replaced.
+    batches; with ``whole_batches`` the function gets lists of all values in a batch and
+    returns a list of rows. A column of ``df`` that has the name of an added one is replaced.
     """
     new = _parse_datatype_string(added)
     replaced = {f.name.lower() for f in new}
@@ -35,7 +37,8 @@ def add_columns(df: DataFrame, inputs: list[str], added: str, start: Callable[[]
     def run(batches):
         row = start()
         for batch in batches:
-            rows = [row(*values) for values in zip(*(batch.column(i).to_pylist() for i in at))]
+            values = [batch.column(i).to_pylist() for i in at]
+            rows = row(*values) if whole_batches else [row(*v) for v in zip(*values)] if at else [row()] * batch.num_rows
             columns = zip(*rows) if rows else [[] for _ in new]
             fresh = [pa.array(c, arrow.field(len(names) + i).type) for i, c in enumerate(columns)]
             yield pa.RecordBatch.from_arrays(
