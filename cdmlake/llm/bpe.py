@@ -23,7 +23,7 @@ END = "\0"  # stands for the word-end suffix; no byte is written as this charact
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 ASCII_WORDS = re.compile(rf"{CONTRACTIONS}|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 WORDS = regex.compile(rf"{CONTRACTIONS}|\p{{L}}+|\p{{N}}|[^\p{{White_Space}}\p{{L}}\p{{N}}]+")
-TRIE_TEXTS = 1_000  # texts whose new words make one trie
+TRIE_TEXTS = 5_000  # texts whose new words make one trie
 MOST_WORDS = 500_000  # distinct words whose encodings a task holds at a time
 
 
@@ -48,9 +48,12 @@ class Encoder:
             left, right = inner(left), inner(right)
             self.rank[left, right] = rank
             self.made_of[left + right] = (left, right, rank)
-        self.longest = {}  # length of the longest token that ends with these two characters
+        lengths: dict[str, set[int]] = {}
         for token in self.ids:
-            self.longest[token[-2:]] = max(self.longest.get(token[-2:], 0), len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        # Lengths, longest first, of the tokens that end with three given characters.
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.bytes = byte_characters()
         self.edges: tuple[dict, dict] = ({}, {})
@@ -71,7 +74,8 @@ class Encoder:
     def apart(self, left: str, right: str) -> bool:
         """Whether two tokens stay two when their joined text is encoded."""
         key = (left, right)
-        if key not in self.adjacent:
+        known = self.adjacent.get(key)
+        if known is None:
             ends, starts, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
             while True:
                 (a, a_until), (b, b_until) = ends[i], starts[j]
@@ -87,16 +91,17 @@ class Encoder:
                     i += 1
                 else:
                     j += 1
-        return self.adjacent[key]
+            known = self.adjacent[key]
+        return known
 
     def last_token(self, text: str, symbols: int, last: list[str]) -> str:
         """The last token of a prefix, given those of all shorter ones; ``text`` may close with END."""
-        closed = len(text) - symbols
-        for start in range(max(0, len(text) - self.longest.get(text[-2:], 1)), symbols):
-            token = text[start:]
-            if token in self.ids and (not start or self.apart(last[start], token)):
+        size = len(text)
+        for length in self.lengths.get(text[-3:], (2, 1)):
+            start = size - length
+            if 0 <= start < symbols and (token := text[start:]) in self.ids and (not start or self.apart(last[start], token)):
                 return token
-        return text[symbols - 1:symbols + closed]
+        raise ValueError(f"the vocabulary has no token for the end of {text!r}")
 
     def encode(self, words: set[str]) -> dict[str, tuple[str, str]]:
         """The ids and tokens of each word, joined by spaces.
