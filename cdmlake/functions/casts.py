@@ -30,10 +30,10 @@ _WS = r"[ \t\n\r\f\u000B]*"
 # Text that converts to an int under the lenient rule: optional white space,
 # optional sign, digits, optionally a point and digits, optional white space.
 # Group 1 holds the digits before the point, which give the value.
-LENIENT_INT_PATTERN = "^" + _WS + r"([+-]?[0-9]+)(?:\.[0-9]+)?" + _WS + "$"
+LENIENT_INT_PATTERN = "^" + _WS + r"([+-]?[0-9]+)(?:\.[0-9]+)?" + _WS + r"\z"
 
 # Text that is an exact integer under the strict rule: no fractional part.
-STRICT_INT_PATTERN = "^" + _WS + r"([+-]?[0-9]+)" + _WS + "$"
+STRICT_INT_PATTERN = "^" + _WS + r"([+-]?[0-9]+)" + _WS + r"\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -119,7 +119,7 @@ def truncate(col: Column, width: int) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for '' or text made only of ASCII spaces, tabs and line breaks."""
-    return col.rlike(r"^[ \t\r\n]*$")
+    return col.rlike(r"^[ \t\r\n]*\z")
 
 
 def convertible(source_type: T.DataType, target: str) -> bool:

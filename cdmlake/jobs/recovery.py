@@ -7,8 +7,8 @@ restart writes a new attempt and commits that instead. Nothing already
 committed is written twice, and no folder is deleted.
 
 * :func:`resume_interrupted_load` - the eight loads; a restart skips committed tables.
-* :func:`incremental_load` - measurements in extract-time windows; a rerun of a
-  committed window adds nothing.
+* :func:`incremental_load` - measurements extracted since the last run; running again
+  adds nothing.
 * :func:`merge_latest` / :func:`upsert_measurement_latest` - one row per
   measurement id holding its latest version; merging is idempotent and
   order-free because it keeps a maximum.
@@ -19,14 +19,16 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmlake.jobs import load as L
+from cdmlake.jobs.markers import Markers
 from cdmlake.operators.conform import field_column, project, required_present
 from cdmlake.plans.tables import LOAD_ORDER, MEASUREMENT
-from cdmlake.session import new_run_dir, path_exists
+from cdmlake.session import new_run_dir
 from cdmlake.sources.readers import read_source, source_paths
 
 
@@ -35,30 +37,23 @@ class CommittedFolders:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def _marker(self, name: str) -> str:
-        return f"{self.root}/_committed/{name}"
+        self.markers = Markers(spark, f"{self.root}/_committed", "name string, path string")
 
     def is_committed(self, name: str) -> bool:
-        return path_exists(self.spark, self._marker(name) + "/_SUCCESS")
+        return self.markers.written(name)
 
     def new_attempt(self, name: str) -> str:
         return f"{self.root}/{name}/attempt-{uuid.uuid4().hex}"
 
     def commit(self, name: str, attempt_path: str) -> None:
-        # The marker's own _SUCCESS file appears only once it is fully written.
-        self.spark.createDataFrame([(name, attempt_path)], "name string, path string").coalesce(1) \
-            .write.json(self._marker(name))
+        self.markers.write(name, name, attempt_path)
 
     def committed_paths(self) -> dict[str, str]:
         """Every committed name and its folder, read in one small job."""
-        if not path_exists(self.spark, f"{self.root}/_committed"):
-            return {}
-        markers = self.spark.read.schema("name string, path string").json(f"{self.root}/_committed/*/part-*")
-        return {r["name"]: r["path"] for r in markers.collect()}
+        return {r["name"]: r["path"] for r in self.markers.read().collect()}
 
     def committed_path(self, name: str) -> str:
-        return self.spark.read.schema("name string, path string").json(self._marker(name)).first()["path"]
+        return self.markers.read(name).first()["path"]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.committed_path(name))
@@ -95,20 +90,16 @@ def resume_interrupted_load(spark: SparkSession, source_dir: str, overrides: dic
     return out
 
 
-def _cutoff_literal(value: str, dtype) -> F.Column:
-    return F.lit(value).cast(dtype)
-
-
 def incremental_load(spark: SparkSession, source_path: str, cutoffs: list[str], target_root: str,
-                     before_commit: Callable[[int], None] | None = None) -> DataFrame:
-    """Load measurements window by window of extract time.
-
-    Window k holds rows with ``cutoffs[k-1] < extracted_at <= cutoffs[k]`` (the
-    first window has no lower bound). Each committed window is remembered, so
-    running again - after a stop, or with more cut-offs appended - loads only
-    the windows not yet committed. The extract-time filter reaches the Parquet
-    scan, so a window reads only the row groups that can hold it.
-    Returns the target: every committed window's kept rows.
+                     before_commit: Callable[[str], None] | None = None) -> DataFrame:
+    """Load the measurements extracted up to the last cut-off that earlier runs have not loaded.
+
+    The target remembers the last loaded cut-off by its value. A run takes the rows
+    extracted after it and up to its own last cut-off in one pass over the source;
+    cut-offs already passed add nothing. The first run has no lower bound. The
+    extract-time filter reaches the Parquet scan. ``before_commit`` is called with
+    the new cut-off once its rows are written (a hook to test stops).
+    Returns the target: every committed run's kept rows.
     """
     if any(a >= b for a, b in zip(cutoffs, cutoffs[1:])):
         raise ValueError("cut-offs must increase")
@@ -116,24 +107,25 @@ def incremental_load(spark: SparkSession, source_path: str, cutoffs: list[str],
     raw = read_source(spark, source_path)
     L.check_source(raw, MEASUREMENT)
     ts_type = raw.schema["extracted_at"].dataType
-    for k, hi in enumerate(cutoffs):
-        name = f"measurement_window_{k:05d}"
-        if store.is_committed(name):
-            continue
-        cond = F.col("extracted_at") <= _cutoff_literal(hi, ts_type)
-        if k > 0:
-            cond = cond & (F.col("extracted_at") > _cutoff_literal(cutoffs[k - 1], ts_type))
-        attempt = store.new_attempt(name)
-        project(raw.where(cond), MEASUREMENT).where(required_present(MEASUREMENT)) \
+    loaded = store.committed_paths()
+    # Names sort as the times they stand for.
+    names = [datetime.fromisoformat(c).strftime("until-%Y%m%dT%H%M%S.%f") for c in cutoffs]
+    last = max(loaded, default="")
+    if names and names[-1] > last:
+        wanted = F.col("extracted_at") <= F.lit(cutoffs[-1]).cast(ts_type)
+        if last:
+            since = datetime.strptime(last, "until-%Y%m%dT%H%M%S.%f").isoformat(sep=" ")
+            wanted = wanted & (F.col("extracted_at") > F.lit(since).cast(ts_type))
+        attempt = store.new_attempt(names[-1])
+        project(raw.where(wanted), MEASUREMENT).where(required_present(MEASUREMENT)) \
             .write.mode("errorifexists").parquet(attempt)
         if before_commit:
-            before_commit(k)
-        store.commit(name, attempt)
-    paths = store.committed_paths()
-    committed = [paths[f"measurement_window_{k:05d}"] for k in range(len(cutoffs))]
-    if not committed:
+            before_commit(cutoffs[-1])
+        store.commit(names[-1], attempt)
+        loaded[names[-1]] = attempt
+    if not loaded:
         return spark.createDataFrame([], MEASUREMENT.output_schema())
-    return spark.read.schema(MEASUREMENT.output_schema()).parquet(*committed)
+    return spark.read.schema(MEASUREMENT.output_schema()).parquet(*loaded.values())
 
 
 def yearly_cutoffs(spark: SparkSession, source_path: str) -> list[str]:
@@ -145,10 +137,12 @@ def yearly_cutoffs(spark: SparkSession, source_path: str) -> list[str]:
     return [f"{y}-01-01 00:00:00" for y in range(r["lo"] + 1, r["hi"] + 2)]
 
 
-def incremental_load_by_extract_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measurements loaded in yearly extract-time windows; the final target."""
+def incremental_load_by_extract_time(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Measurements loaded in two runs, up to the middle year and then up to the last; the final target."""
     src = f"{source_dir.rstrip('/')}/tb_measurement.parquet"
-    return incremental_load(spark, src, yearly_cutoffs(spark, src), new_run_dir(spark, "incremental"))
+    cutoffs, root = yearly_cutoffs(spark, src), target_root or new_run_dir(spark, "incremental")
+    incremental_load(spark, src, cutoffs[:len(cutoffs) // 2], root)
+    return incremental_load(spark, src, cutoffs, root)
 
 
 # Tie-break order among versions of one id that share the latest extract time.
@@ -186,13 +180,10 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.markers = Markers(spark, f"{self.root}/_versions", "version string, path string")
 
     def current_path(self) -> str | None:
-        markers = f"{self.root}/_versions"
-        if not path_exists(self.spark, markers):
-            return None
-        rows = self.spark.read.schema("version string, path string").json(f"{markers}/*/part-*")
-        best = rows.orderBy(F.col("version").desc()).first()
+        best = self.markers.read().orderBy(F.col("version").desc()).first()
         return best["path"] if best else None
 
     def read(self) -> DataFrame | None:
@@ -203,8 +194,7 @@ class VersionedTable:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/version-{version}"
         df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(version, path)], "version string, path string").coalesce(1) \
-            .write.json(f"{self.root}/_versions/version-{version}")
+        self.markers.write(version, version, path)
         return path
 
 

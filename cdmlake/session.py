@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    p, fs = _hadoop_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdmlake.jobs.markers import Markers
 from cdmlake.jobs.recovery import conformed_with_extract_time
 from cdmlake.operators.conform import KEPT, check_source, flag_kept
 from cdmlake.operators.frames import union_all
 from cdmlake.plans.tables import MEASUREMENT
-from cdmlake.session import path_exists
 
 MARKER_SCHEMA = "batch_id long, path string, rows_read long, rows_kept long, max_event_date date"
 
@@ -39,25 +39,20 @@ class BatchLedger:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/batch-{batch_id:012d}"
+        self._markers = Markers(spark, f"{self.root}/_batches", MARKER_SCHEMA)
 
     def is_committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id) + "/_SUCCESS")
+        return self._markers.written(f"batch-{batch_id:012d}")
 
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/data/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}"
 
     def commit(self, batch_id: int, path: str | None, rows_read: int = 0, rows_kept: int = 0,
                max_event_date=None) -> None:
-        self.spark.createDataFrame([(batch_id, path, rows_read, rows_kept, max_event_date)], MARKER_SCHEMA) \
-            .coalesce(1).write.json(self._marker(batch_id))
+        self._markers.write(f"batch-{batch_id:012d}", batch_id, path, rows_read, rows_kept, max_event_date)
 
     def markers(self) -> DataFrame:
-        if not path_exists(self.spark, f"{self.root}/_batches"):
-            return self.spark.createDataFrame([], MARKER_SCHEMA)
-        return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/_batches/*/part-*")
+        return self._markers.read()
 
     def paths(self) -> list[str]:
         return [r["path"] for r in self.markers().where(F.col("path").isNotNull())
@@ -71,7 +66,7 @@ class BatchLedger:
 
 
 def measurement_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files of raw measurements under ``folder``, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -85,7 +80,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def stream_load_measurement(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
-                            checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Conform arriving measurement files and append kept rows, once per batch.
 
     Runs until the files present have been processed, then returns the target.
@@ -123,7 +118,7 @@ VERSIONS_SCHEMA = ("measurement_id int, rows bigint, versions bigint, "
 
 
 def stream_measurement_versions(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
-                                checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                                checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Per measurement id: rows, distinct versions and first/last extract time over a stream.
 
     The per-id state lives in Spark's state store (a streaming aggregation in
@@ -172,11 +167,7 @@ MONTHS_MARKER = "batch_id long, path string, months array<date>"
 
 def _current_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """The counts table: each month taken from the latest batch that refreshed it."""
-    markers_path = f"{counts_root}/_batches"
-    if not path_exists(spark, markers_path):
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    markers = spark.read.schema(MONTHS_MARKER).json(f"{markers_path}/*/part-*")
-    latest = markers.select("batch_id", "path", F.explode("months").alias("month")) \
+    latest = Markers(spark, f"{counts_root}/_batches", MONTHS_MARKER).read().select("batch_id", "path", F.explode("months").alias("month")) \
         .groupBy("month").agg(F.max_by("path", "batch_id").alias("path"))
     by_path: dict[str, list] = {}
     for r in latest.collect():
@@ -187,7 +178,7 @@ def _current_counts(spark: SparkSession, counts_root: str) -> DataFrame:
 
 
 def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
-                                    checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                                    checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows and distinct persons per (measurement date, concept), updated after every batch.
 
     Each batch stores its rows counted per (date, concept, person) in one
@@ -211,8 +202,8 @@ def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.
                 F.count(F.lit(1)).alias("n")).withColumn("month", _month()).withColumn("attempt", F.lit(attempt))
             partial.write.partitionBy("month", "attempt").mode("append").parquet(partials_root)
             ledger.commit(batch_id, attempt)
-        marker = f"{counts_root}/_batches/batch-{batch_id:012d}"
-        if path_exists(spark, marker + "/_SUCCESS"):
+        refreshed, name = Markers(spark, f"{counts_root}/_batches", MONTHS_MARKER), f"batch-{batch_id:012d}"
+        if refreshed.written(name):
             return
         this_attempt = ledger.markers().where(F.col("batch_id") == batch_id).first()["path"]
         # The months one batch touches are bounded by the calendar; as literals
@@ -228,7 +219,7 @@ def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.
             .join(F.broadcast(committed), "attempt", "left_semi")
         out = f"{counts_root}/data/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}"
         _daily_counts(partials).write.mode("errorifexists").parquet(out)
-        spark.createDataFrame([(batch_id, out, touched)], MONTHS_MARKER).coalesce(1).write.json(marker)
+        refreshed.write(name, batch_id, out, touched)
 
     _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch),
          checkpoint)
@@ -240,7 +231,7 @@ LATE_SCHEMA = "measurement_date date, measurement_concept_id int, on_time bigint
 
 def stream_late_rows_watermark(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
                                checkpoint: str, delay_days: int = 30,
-                               files_per_batch: int | None = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Daily counts per (date, concept) that stop waiting for rows behind a watermark.
 
     The watermark is the latest measurement date seen in earlier batches minus

@@ -15,6 +15,7 @@ TEXT_TO_INT = [
     (" 42 ", 42), ("0012345", 12345), ("", None), ("abc", None), ("2147483648", None),
     ("8507.0", 8507), ("12.9", 12), (".5", None), ("1e3", None), ("+7", 7), ("-3", -3),
     ("\t9001\n", 9001), ("9001.", None), ("１２", None), ("99999999999", None), (None, None),
+    ("12\u0085", None), ("12\u2028", None), ("12\u2029", None),
 ]
 
 

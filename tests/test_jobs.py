@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import os
 import tempfile
 from collections import Counter
 
@@ -98,12 +99,12 @@ def test_incremental_windows_survive_a_stop_and_add_nothing_twice(spark):
     cutoffs = recovery.yearly_cutoffs(spark, src)
     root = tempfile.mkdtemp(prefix="incr-", dir="/tmp")
 
-    def stop_at_third(k):
-        if k == 2:
-            raise Stop()
+    def stop(cutoff):
+        raise Stop()
 
+    recovery.incremental_load(spark, src, cutoffs[:2], root)
     with pytest.raises(Stop):
-        recovery.incremental_load(spark, src, cutoffs, root, before_commit=stop_at_third)
+        recovery.incremental_load(spark, src, cutoffs, root, before_commit=stop)
     first = recovery.incremental_load(spark, src, cutoffs, root)
     second = recovery.incremental_load(spark, src, cutoffs, root)
     expected = rows_of(runs.conformed_table(spark, data_dir("odd"), "measurement"))
@@ -275,3 +276,38 @@ def test_audit_of_empty_and_all_failing_sources(spark):
         assert (audit.rows_read, audit.rows_kept, audit.rows_dropped) == expected
         result = L.load_table(spark, CONTRACTS["location"], path, sinks.FolderTarget(tempfile.mkdtemp(dir="/tmp")))
         assert (result.rows_read, result.rows_kept, result.rows_dropped) == expected
+
+
+@pytest.mark.parametrize("left", ["unfinished", "finished"])
+def test_resume_after_a_stop_while_a_marker_is_written(spark, left):
+    src, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    markers = f"{root}/_committed/location"
+    if left == "unfinished":
+        os.makedirs(f"{markers}/_temporary/0")
+        os.makedirs(f"{markers}/stopped/_temporary/0")
+    else:
+        recovery.resume_interrupted_load(spark, src, target_root=root)
+        for folder, _, files in os.walk(markers):
+            for name in files:
+                if "_SUCCESS" in name:
+                    os.remove(f"{folder}/{name}")
+    out = {r.table_name: r.rows_in_target for r in recovery.resume_interrupted_load(spark, src, target_root=root).collect()}
+    assert out == {r.table_name: r.rows_kept for r in runs.load_audit(spark, src).collect()}
+
+
+def test_upsert_after_a_stop_while_its_first_marker_is_written(spark):
+    root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
+    os.makedirs(f"{root}/_versions/stopped/_temporary/0")
+    rows = recovery.conformed_with_extract_time(spark.read.parquet(f"{data_dir('sf0.001')}/tb_measurement.parquet"))
+    assert recovery.upsert(spark, root, rows).count() == rows.select("measurement_id").distinct().count()
+
+
+def test_incremental_load_remembers_cutoffs_by_value(spark):
+    src = f"{data_dir('sf0.001')}/tb_measurement.parquet"
+    root = tempfile.mkdtemp(prefix="incr-", dir="/tmp")
+    expected = rows_of(runs.conformed_table(spark, data_dir("sf0.001"), "measurement"))
+    early = recovery.incremental_load(spark, src, ["2018-01-01 00:00:00"], root).count()
+    assert 0 < early < sum(expected.values())
+    assert rows_of(recovery.incremental_load(spark, src, ["2030-01-01 00:00:00"], root)) == expected
+    for cutoff in ("2018-01-01 00:00:00", "2030-01-01 00:00:00"):
+        assert rows_of(recovery.incremental_load(spark, src, [cutoff], root)) == expected

@@ -37,16 +37,16 @@ def test_stream_load_resumes_from_checkpoint_without_loss_or_repeats(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     target, checkpoint = f"{root}/target", f"{root}/checkpoint"
     _deliver(tagged, folder, [1, 2])
-    S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    S.stream_load_measurement(spark, folder, src.schema, target, checkpoint, files_per_batch=1)
     _deliver(tagged, folder, [3, 4])
-    out = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    out = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint, files_per_batch=1)
     expected = rows_of(runs.conformed_table(spark, data_dir("odd"), "measurement"))
     assert rows_of(out) == expected
     audits = S.batch_audits(spark, target).agg(F.sum("rows_read"), F.sum("rows_kept"), F.sum("rows_dropped")).first()
     audit = [r for r in runs.load_audit(spark, data_dir("odd")).collect() if r.table_name == "measurement"][0]
     assert tuple(audits) == (audit.rows_read, audit.rows_kept, audit.rows_dropped)
     # A further start with nothing new changes nothing.
-    again = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    again = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint, files_per_batch=1)
     assert rows_of(again) == expected
 
 
@@ -54,7 +54,7 @@ def test_stream_versions_match_a_batch_computation(spark):
     src, folder, tagged = _arrivals(spark, "odd")
     _deliver(tagged, folder, [4, 2, 3, 1])
     root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
-    out = S.stream_measurement_versions(spark, folder, src.schema, f"{root}/t", f"{root}/c")
+    out = S.stream_measurement_versions(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
     from cdmlake.jobs.recovery import conformed_with_extract_time
     rows = conformed_with_extract_time(src)
     expected = rows.groupBy("measurement_id").agg(
@@ -67,7 +67,7 @@ def test_stream_daily_counts_match_a_batch_computation(spark):
     src, folder, tagged = _arrivals(spark, "sf0.001", files=3)
     _deliver(tagged, folder, [3, 1, 2])
     root = tempfile.mkdtemp(prefix="daily-", dir="/tmp")
-    out = S.stream_daily_measurement_counts(spark, folder, src.schema, f"{root}/t", f"{root}/c")
+    out = S.stream_daily_measurement_counts(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
     m = runs.conformed_table(spark, data_dir("sf0.001"), "measurement")
     expected = m.groupBy("measurement_date", "measurement_concept_id").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("person_id").alias("persons"))
@@ -78,7 +78,7 @@ def test_watermark_sets_late_rows_aside_and_loses_none(spark):
     src, folder, tagged = _arrivals(spark, "sf0.001", files=3)
     _deliver(tagged, folder, [1, 2, 3])
     root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
-    out = S.stream_late_rows_watermark(spark, folder, src.schema, f"{root}/t", f"{root}/c", delay_days=30)
+    out = S.stream_late_rows_watermark(spark, folder, src.schema, f"{root}/t", f"{root}/c", delay_days=30, files_per_batch=1)
     total = out.agg(F.sum("on_time") + F.sum("set_aside")).first()[0]
     assert total == runs.conformed_table(spark, data_dir("sf0.001"), "measurement").count()
 
@@ -280,7 +280,7 @@ def test_stream_stopped_between_write_and_commit_repeats_nothing(spark, monkeypa
 
     monkeypatch.setattr(S.BatchLedger, "commit", failing_commit)
     with pytest.raises(Exception):
-        S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+        S.stream_load_measurement(spark, folder, src.schema, target, checkpoint, files_per_batch=1)
     monkeypatch.setattr(S.BatchLedger, "commit", real_commit)
-    out = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint)
+    out = S.stream_load_measurement(spark, folder, src.schema, target, checkpoint, files_per_batch=1)
     assert rows_of(out) == rows_of(runs.conformed_table(spark, data_dir("sf0.001"), "measurement"))
