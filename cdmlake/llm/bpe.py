@@ -24,7 +24,7 @@ CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 ASCII_WORDS = re.compile(rf"{CONTRACTIONS}|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 WORDS = regex.compile(rf"{CONTRACTIONS}|\p{{L}}+|\p{{N}}|[^\p{{White_Space}}\p{{L}}\p{{N}}]+")
 TRIE_TEXTS = 5_000  # texts whose new words make one trie
-MOST_WORDS = 500_000  # distinct words whose encodings a task holds at a time
+MOST_WORDS = 250_000  # distinct words whose encodings a task holds at a time
 
 
 def byte_characters() -> dict[int, str]:

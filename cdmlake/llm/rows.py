@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+SLICE_ROWS = 2_000  # whose results are in memory at once
+
 
 def quoted(name: str) -> str:
     """A column name safe to pass to Spark whatever characters it holds."""
@@ -36,7 +38,7 @@ def add_columns(df: DataFrame, inputs: list[str], added: str, start: Callable[[]
 
     def run(batches):
         row = start()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             values = [batch.column(i).to_pylist() for i in at]
             rows = row(*values) if whole_batches else [row(*v) for v in zip(*values)] if at else [row()] * batch.num_rows
             columns = zip(*rows) if rows else [[] for _ in new]
