@@ -26,6 +26,7 @@ TOXIC_ROWS, CLEAN_ROWS = 3_000, 6_000
 STEM_LENGTHS = range(4, 9)
 # Log likelihood ratio by which a stem must beat chance, beyond that of trying every candidate.
 EVIDENCE = 3.0
+PRECISION = 0.99  # share of toxic texts among those with a stem
 
 INSULTS = ["idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "imbecil", "arschloch", "dummkopf", "connard", "estúpid"]
 THREATS = ["kill", "hurt", "destroy", "punish", "töten", "umbringen", "tuer", "frapper", "matar", "golpear"]
@@ -74,7 +75,7 @@ def learn_stems(sample: DataFrame) -> list[str]:
     share = (F.col("toxic") + 0.01) / (F.col("toxic") + F.col("clean") + 0.02)
     gain = F.col("toxic") * F.log(share / base) + F.col("clean") * F.log((1 - share) / (1 - base))
     candidates = 5 * texts * 100  # distinct stems grow with the sample's words
-    found = counted.where(share > 0.5 + base / 2).withColumn("gain", gain) \
+    found = counted.where(share >= PRECISION).withColumn("gain", gain) \
         .where(F.col("gain") > math.log(candidates) + EVIDENCE).orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem").collect()
     chosen: set[str] = set()
     for r in found:
