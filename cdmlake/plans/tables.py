@@ -178,23 +178,6 @@ MEASUREMENT = Contract(
     ),
 )
 
-# Conditions recorded as coded measurement results: the ninth extract, shaped
-# like tb_measurement, loaded into condition_occurrence. Each result becomes a
-# diagnosis of the measured concept on the measurement date.
-CONDITION_FROM_MEASUREMENT = Contract(
-    table="condition_occurrence",
-    source_table="tb_measurement",
-    fields=(
-        Field("condition_occurrence_id", "int", required=True, source="measurement_id"),
-        Field("person_id", "int", required=True),
-        Field("condition_concept_id", "int", required=True, source="measurement_concept_id"),
-        Field("condition_start_date", "date", required=True, source="measurement_date"),
-        Field("condition_type_concept_id", "int", required=True, source="measurement_type_concept_id"),
-        Field("visit_occurrence_id", "int"),
-    ),
-    unsourced=CONDITION_OCCURRENCE.unsourced,
-)
-
 # Parents before children: places, facilities, persons, then event tables.
 LOAD_ORDER: tuple[Contract, ...] = (
     LOCATION,

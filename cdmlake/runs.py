@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from cdmlake.analytics import approx, conditions, drugs, models, observation, population, visits
 from cdmlake.functions.casts import to_date, to_int, to_timestamp
 from cdmlake.jobs import load as L
+from cdmlake.jobs.derived import conditions_from_measurements
+from cdmlake.jobs.recovery import conformed_with_extract_time, merge_latest
 from cdmlake.operators import audit as audit_ops
 from cdmlake.operators.conform import field_column, keep_valid, pad, project
 from cdmlake.plans.tables import (
     CARE_SITE,
-    CONDITION_FROM_MEASUREMENT,
     CONTRACTS,
     DRUG_EXPOSURE,
     EVENT_DATES,
@@ -537,10 +538,16 @@ def care_site_sharing_components(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def load_condition_from_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load conditions recorded as coded measurement results into condition_occurrence."""
-    target = sinks.FolderTarget(new_run_dir(spark, "load-condition-from-measurement"))
-    L.load_table(spark, CONDITION_FROM_MEASUREMENT, f"{source_dir.rstrip('/')}/tb_measurement.parquet", target)
-    return target.read(spark, CONDITION_FROM_MEASUREMENT.table)
+    """Append the conditions that follow from coded test results; returns them with their measurement."""
+    folder, root = source_dir.rstrip("/"), new_run_dir(spark, "load-condition-from-measurement")
+    raw = spark.read.parquet(f"{folder}/tb_measurement.parquet")
+    found = conditions_from_measurements(
+        merge_latest(None, conformed_with_extract_time(raw)), spark.read.parquet(f"{folder}/tb_measurement_condition_map.parquet"),
+        conformed_table(spark, source_dir, "condition_occurrence"))
+    found.write.parquet(f"{root}/derived")
+    derived = spark.read.parquet(f"{root}/derived")
+    derived.drop("measurement_id").write.mode("append").parquet(f"{root}/condition_occurrence")
+    return derived
 
 
 # ------------------------------------------------------ single load operators
