@@ -30,7 +30,9 @@ def smallest_reachable(ids, links):
     return label
 
 
-def test_shingle_join_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block", [8, 1024])
+def test_shingle_join_equals_comparing_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(6)
     words, texts = [f"w{i}" for i in range(2000)], []
     passage = [rng.choice(words) for _ in range(60)]
@@ -41,6 +43,10 @@ def test_shingle_join_equals_comparing_all_pairs(spark):
             for _ in range(rng.randint(0, 2)):
                 copy[rng.randrange(len(copy))] = rng.choice(words)
             texts.append(" ".join(copy))
+    base = [rng.choice(words) for _ in range(400)]
+    for _ in range(60):  # one group in which some pairs are linked and most are just below the threshold
+        edits = {rng.randrange(400): rng.choice(words) for _ in range(rng.randint(3, 8))}
+        texts.append(" ".join(edits.get(i, w) for i, w in enumerate(base)))
     texts += ["", None, "  \n", "W1 w2 É", "w1  W2\nÉ", "w1 w2 é"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, texts[0])], "doc_id long, text string")
     sets = []
