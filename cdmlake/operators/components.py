@@ -25,7 +25,7 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     """One round over edges (a, b) with a > b; returns edges of the same form."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     stars = _to_smallest(larger)
     return stars.select("a", F.col("m").alias("b")).unionByName(
         stars.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
