@@ -67,3 +67,34 @@ def concurrent_drugs_per_person(drugs: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("active"), (-F.unix_date("day")).alias("neg_day"))).alias("b"))
     return best.select("person_id", F.col("b.active").cast("bigint").alias("max_concurrent"),
                        F.date_from_unix_date(-F.col("b.neg_day")).alias("first_day"))
+
+
+def drug_condition_safety_signals(drugs: DataFrame, conditions: DataFrame, days: int = 30) -> DataFrame:
+    """How much more often a condition starts within ``days`` after a drug than after other drugs.
+
+    A report is a person, a drug and a condition whose first diagnosis comes 1 to
+    ``days`` days after a start of the drug. prr is the proportional reporting ratio
+    and prr_lower its lower 95% bound; both are NULL where no other drug has reports of the condition.
+    """
+    # Dates meet by periods of ``days``, so a person with many records is not compared record by record.
+    period = lambda date: F.floor(F.unix_date(date) / days)
+    onsets = conditions.groupBy("person_id", "condition_concept_id").agg(F.min("condition_start_date").alias("onset")) \
+        .withColumn("period", period("onset"))
+    starts = drugs.select("person_id", "drug_concept_id", F.col(START).alias("start")).distinct() \
+        .withColumn("period", F.explode(F.array(period("start"), period("start") + 1)))
+    reports = onsets.join(starts, ["person_id", "period"]).where(F.datediff("onset", "start").between(1, days)) \
+        .select("person_id", "drug_concept_id", "condition_concept_id").distinct()
+    pairs = reports.groupBy("drug_concept_id", "condition_concept_id").agg(F.count("*").alias("reports"))
+    counted = pairs.withColumns({
+        "drug_reports": F.sum("reports").over(Window.partitionBy("drug_concept_id")),
+        "condition_reports": F.sum("reports").over(Window.partitionBy("condition_concept_id")),
+        "all_reports": pairs.agg(F.sum("reports")).scalar(),
+    })
+    a, d = F.col("reports"), F.col("drug_reports")
+    others, other_reports = F.col("condition_reports") - a, F.col("all_reports") - d
+    prr = (a / d) / (others / other_reports)
+    spread = F.sqrt(1 / a - 1 / d + 1 / others - 1 / other_reports)
+    return counted.withColumns({
+        "prr": F.when(others > 0, prr),
+        "prr_lower": F.when(others > 0, F.exp(F.log(prr) - 1.96 * spread)),
+    }).drop("all_reports")

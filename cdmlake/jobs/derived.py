@@ -1,10 +1,14 @@
-"""Conditions that follow from coded test results."""
+"""Records derived from others: conditions from test results, drug concepts from product texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdmlake.functions.casts import to_int
+from cdmlake.operators.conform import project, required_present
+from cdmlake.plans.tables import DRUG_EXPOSURE
+
 NUMBERED_TOGETHER = 100_000  # rows that one task numbers
 
 
@@ -36,3 +40,19 @@ def conditions_from_measurements(latest: DataFrame, mapping: DataFrame, existing
     return numbered(found, ["measurement_id", "condition_concept_id"], "place").select(
         "measurement_id", (F.lit(lowest) - 1 - F.col("place")).cast("int").alias("condition_occurrence_id"), "person_id",
         "condition_concept_id", "condition_start_date", "condition_type_concept_id", "visit_occurrence_id")
+
+
+def recovered_drugs(raw: DataFrame, agreement: int = 95) -> DataFrame:
+    """Drug records that lack only a drug concept, with the concept that their product text means.
+
+    Texts are equal when they differ only in letter case and white space. A text means a
+    concept that at least ``agreement`` per cent of the coded records with it have.
+    """
+    product = F.btrim(F.regexp_replace(F.lower("drug_source_value"), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    raw = raw.withColumn("product", product).where("product != ''")
+    coded = raw.select("product", to_int(F.col("drug_concept_id"), raw.schema["drug_concept_id"].dataType).alias("concept")).dropna()
+    meanings = coded.groupBy("product", "concept").agg(F.count("*").alias("n")) \
+        .groupBy("product").agg(F.sum("n").alias("records"), F.max(F.struct("n", "concept")).alias("most")) \
+        .where(100 * F.col("most.n") >= agreement * F.col("records")).select("product", F.col("most.concept").alias("meant"))
+    filled = raw.where("drug_concept_id is null").join(meanings, "product").withColumn("drug_concept_id", F.col("meant").cast("long"))
+    return project(filled, DRUG_EXPOSURE).where(required_present(DRUG_EXPOSURE))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cdmlake.analytics import approx, conditions, drugs, models, observation, population, visits
 from cdmlake.functions.casts import to_date, to_int, to_timestamp
 from cdmlake.jobs import load as L
-from cdmlake.jobs.derived import conditions_from_measurements
+from cdmlake.jobs.derived import conditions_from_measurements, recovered_drugs
 from cdmlake.jobs.recovery import conformed_with_extract_time, merge_latest
 from cdmlake.operators import audit as audit_ops
 from cdmlake.operators.conform import field_column, keep_valid, pad, project
@@ -135,6 +135,37 @@ def load_all_tables(spark: SparkSession, source_dir: str, overrides: dict[str, s
     return audit.select("table_name", "status", "rows_read", "rows_kept", "rows_dropped")
 
 
+def load_selected(spark: SparkSession, source_dir: str, target, tables: list[str],
+                  overrides: dict[str, str] | None = None) -> DataFrame:
+    """Append the chosen tables to ``target``, parents first; one audit row per table.
+
+    Rows that earlier runs left there stay. A name that is no table is an error
+    before anything is written.
+    """
+    unknown = sorted(set(tables) - {c.table for c in LOAD_ORDER})
+    if unknown:
+        raise ValueError(f"no such table: {', '.join(unknown)}")
+    chosen = tuple(c for c in LOAD_ORDER if c.table in tables)
+    return L.load_tables(spark, L.ordered_sources(paths_for(source_dir, overrides), chosen), target)
+
+
+def load_selected_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load persons and measurements, then measurements again, into one target; an audit row per run and table."""
+    target, rows = sinks.FolderTarget(new_run_dir(spark, "load-selected")), []
+    for run, tables in enumerate([["measurement", "person"], ["measurement"]], start=1):
+        for r in load_selected(spark, source_dir, target, tables).collect():
+            rows.append((run, r.table_name, r.rows_read, r.rows_kept, r.rows_dropped, target.read(spark, r.table_name).count()))
+    return spark.createDataFrame(rows, "run int, table_name string, rows_read bigint, rows_kept bigint, "
+                                       "rows_dropped bigint, target_rows bigint")
+
+
+def recover_uncoded_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append drug records that lack only a concept, coded by what equal product texts mean."""
+    target = sinks.FolderTarget(new_run_dir(spark, "recover-drugs"))
+    target.append(recovered_drugs(_raw(spark, source_dir, "drug_exposure")), "drug_exposure")
+    return target.read(spark, "drug_exposure")
+
+
 def load_continue_on_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load location, person from a path that does not exist, and measurement.
 
@@ -340,6 +371,12 @@ def drug_era(spark: SparkSession, source_dir: str) -> DataFrame:
     return drugs.drug_era(Conformed(spark, source_dir).drug_exposure)
 
 
+def drug_condition_safety_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug and condition pairs with how much more often the condition follows this drug than others."""
+    t = Conformed(spark, source_dir)
+    return drugs.drug_condition_safety_signals(t.drug_exposure, t.condition_occurrence)
+
+
 def concurrent_drugs_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest number of distinct drugs in use on one day, per person."""
     return drugs.concurrent_drugs_per_person(Conformed(spark, source_dir).drug_exposure)
