@@ -18,7 +18,8 @@ from cdmlake.llm.rows import add_columns
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)>?|<[!?][^>]*>?|([^<]+|<)", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "head", "svg", "math", "object", "datalist", "select", "audio", "video", "canvas"}
-HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'>][^\s>]*)))?""")
+HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form",
@@ -68,6 +69,14 @@ def aligned(rows: list[list[str]]) -> list[str]:
     return [line for row in rows if (line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip())]
 
 
+def named(attributes: str) -> dict[str, str]:
+    """Values by lower-case attribute name; of repeated names the first counts."""
+    values: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        values.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+    return values
+
+
 def visible_text(page: str | None) -> str:
     """All text of a page that is shown, line by line."""
     out, stack, hidden, at = Lines(), [], 0, 0
@@ -127,7 +136,8 @@ def visible_text(page: str | None) -> str:
             if not hidden and tag in ("br", "hr"):
                 out.end()
             continue
-        hides = tag in HIDDEN or bool(attributes) and bool(HIDING.search(attributes))
+        values = named(attributes) if attributes else {}
+        hides = tag in HIDDEN or "hidden" in values or bool(HIDING.search(values.get("style", "")))
         if not hidden and not hides:
             if tag in BLOCKS:
                 out.end(tag in SPACED and not nested(tag))

@@ -68,6 +68,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
     ("<ul><li>x<li>y<ol><li>1<li>2</ol><li>z</ul>", "- x\n- y\n  1. 1\n  2. 2\n- z"),
     ("<table><tr><td>aa<td>b<tr><td>c<td>dd</table>", "aa  b\nc   dd"),
     ("<head><title>t</title></head><div hidden>n<div>n</div></div><script>'</p>'</script><p style='display: none'>n</p>v", "v"),
+    ("<a title='A hidden gem'>a</a> <i class=\"nav hidden lg:flex\">b</i> <b data-x='display:none'>c</b> <b HIDDEN=''>n</b><b id=x hidden>n</b>", "a b c"),
     ("<!-- x", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_visible_text(page, text):
