@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
@@ -81,14 +82,19 @@ def visible_text(page: str | None) -> str:
     """All text of a page that is shown, line by line."""
     out, stack, hidden, at = Lines(), [], 0, 0
     outer: list[tuple[Lines, list[list[str]]]] = []  # what surrounds each open table, and its rows
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     page = page or ""
 
     def nested(tag: str) -> bool:
-        return tag in ("ul", "ol") and any(t == "li" for t, _, _ in stack[-20:])
+        return tag in ("ul", "ol") and bool(places["li"])
+
+    def last(tags: set[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
 
     def close() -> None:
         nonlocal out, hidden
         tag, hides, _ = stack.pop()
+        places[tag].pop()
         hidden -= hides
         if hidden or hides:
             return
@@ -110,10 +116,11 @@ def visible_text(page: str | None) -> str:
         at = m.end()
         if m[4]:
             if not hidden:
-                if any(t == "pre" for t, _, _ in stack[-3:]):
-                    for line in html.unescape(m[4]).split("\n"):
+                if places["pre"]:
+                    for i, line in enumerate(html.unescape(m[4]).split("\n")):
+                        if i:
+                            out.end()
                         out.line.append(line)
-                        out.end()
                 else:
                     out.words(html.unescape(m[4]))
             continue
@@ -121,17 +128,17 @@ def visible_text(page: str | None) -> str:
             continue
         tag, attributes = m[2].lower(), m[3]
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 500), -1) if stack[i][0] == tag), None)
-            while depth is not None and len(stack) > depth:
+            depth = last({tag})
+            while len(stack) > depth >= 0:
                 close()
             continue
         closes, limits = IMPLIED.get(tag, ({"p"}, {"td", "th", "table", "li", "div"}) if tag in BLOCKS else (set(), set()))
-        for i in range(len(stack) - 1, max(-1, len(stack) - 500), -1) if closes else ():
-            if stack[i][0] in limits:
-                break
-            if stack[i][0] in closes:
-                while len(stack) > i:
+        if (depth := last(closes)) >= 0:
+            limit = last(limits)
+            while depth > limit:
+                while len(stack) > depth:
                     close()
+                depth = last(closes)
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 out.end()
@@ -153,10 +160,10 @@ def visible_text(page: str | None) -> str:
             elif tag == "tr" and outer:
                 outer[-1][1].append([])
             elif tag == "li":
-                lists = [s for s in stack if s[0] in ("ul", "ol")]
-                if lists:
-                    lists[-1][2][0] += 1
-                out.mark = "  " * (len(lists) - 1) + (f"{lists[-1][2][0]}. " if lists and lists[-1][0] == "ol" else "- ")
+                own = stack[at_list] if (at_list := last({"ul", "ol"})) >= 0 else ("", 0, [0])
+                own[2][0] += 1
+                out.mark = "  " * (len(places["ul"]) + len(places["ol"]) - 1) + (f"{own[2][0]}. " if own[0] == "ol" else "- ")
+        places[tag].append(len(stack))
         stack.append((tag, hides, [0]))
         hidden += hides
         if tag in RAW:

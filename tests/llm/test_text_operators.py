@@ -70,6 +70,8 @@ def test_bpe_equals_the_tokenizers_library(spark):
     ("<head><title>t</title></head><div hidden>n<div>n</div></div><script>'</p>'</script><p style='display: none'>n</p>v", "v"),
     ("<a title='A hidden gem'>a</a> <i class=\"nav hidden lg:flex\">b</i> <b data-x='display:none'>c</b> <b HIDDEN=''>n</b><b id=x hidden>n</b>", "a b c"),
     ("<!-- x", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"),
+    ("<div hidden>" + "<font>n" * 600 + "</div>v", "v"), ("<ul><li>a" + "<font>" * 600 + "<li>b</ul>", "- a\n- b"),
+    ("<pre><code><b><i><u>if</u> <s>x</s>:\n\n    <u>y</u>\n  z</i></b></code></pre>", "if x:\n\n    y\n  z"),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
