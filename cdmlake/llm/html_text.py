@@ -3,7 +3,7 @@
 Tags open and close elements on a stack, with the end tags that HTML implies. Elements
 that are not shown hide all they hold. Blocks start on lines of their own, paragraphs
 keep a blank line around them, list items carry a bullet or number and their depth, and
-the cells of a table are aligned in columns.
+the cells of a table are aligned in columns. A drop-down list shows the option it stands at.
 """
 
 from __future__ import annotations
@@ -18,15 +18,19 @@ from cdmlake.llm.rows import add_columns
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)>?|<[!?][^>]*>?|([^<]+|<)", re.S)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
-HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "head", "svg", "math", "object", "datalist", "select", "audio", "video", "canvas"}
+HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "head", "object", "datalist", "audio", "video", "canvas",
+          "annotation", "annotation-xml", "defs", "desc", "metadata"}
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'>][^\s>]*)))?""")
 HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form",
                    "fieldset", "li", "dt", "dd", "tr", "caption", "figcaption", "details", "summary", "option"}
+LINES = BLOCKS | {"text"}  # a label in a drawing stands by itself too
+APART = {"mfrac", "mtr", "mtable"}  # the parts of these do not touch
 # An opening tag closes the open elements named here, unless one of the limits lies between.
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+           "optgroup": ({"option", "optgroup"}, {"select"}), "select": ({"select"}, set()),
            "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
            "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"tbody", "tr", "td", "th"}, {"table"}),
            "body": ({"head"}, set())}
@@ -82,6 +86,7 @@ def visible_text(page: str | None) -> str:
     """All text of a page that is shown, line by line."""
     out, stack, hidden, at = Lines(), [], 0, 0
     outer: list[tuple[Lines, list[list[str]]]] = []  # what surrounds each open table, and its rows
+    menus: list[str | None] = []  # what each open drop-down list shows
     places: dict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     page = page or ""
 
@@ -93,12 +98,23 @@ def visible_text(page: str | None) -> str:
 
     def close() -> None:
         nonlocal out, hidden
-        tag, hides, _ = stack.pop()
+        tag, hides, state = stack.pop()
         places[tag].pop()
         hidden -= hides
         if hidden or hides:
             return
-        if tag in BLOCKS:
+        if tag == "option" and len(state) > 1:
+            out.end()
+            text, (_, out, selected, disabled) = " ".join(line.strip() for line in out.lines if line), state
+            if selected or menus[-1] is None and not disabled:
+                menus[-1] = text
+            return
+        if tag == "select" and len(state) > 1:
+            out.words(f" {menus.pop() or ''} ")
+            return
+        if stack and stack[-1][0] in APART:
+            out.words(" ")
+        if tag in LINES:
             out.end(tag in SPACED and not nested(tag))
         if tag in ("td", "th") and outer and outer[-1][1]:
             out.end()
@@ -144,9 +160,23 @@ def visible_text(page: str | None) -> str:
                 out.end()
             continue
         values = named(attributes) if attributes else {}
+        if attributes.endswith("/") and len(places["svg"]) + len(places["math"]) > len(places["foreignobject"]):
+            continue  # only drawings and formulas have elements that end themselves
+        state: list = [0]
         hides = tag in HIDDEN or "hidden" in values or bool(HIDING.search(values.get("style", "")))
+        if tag == "option" and menus:
+            hides = False  # it is missing from the opened list only
         if not hidden and not hides:
-            if tag in BLOCKS:
+            if tag == "option" and menus:
+                group = last({"optgroup"})
+                state = [0, out, "selected" in values, "disabled" in values or group >= 0 and stack[group][2][0]]
+                out = Lines()
+            elif tag == "optgroup":
+                state = ["disabled" in values]
+            elif tag == "select" and "multiple" not in values and values.get("size", "").strip() in ("", "0", "1"):
+                menus.append(None)
+                state = [0, True]
+            elif tag in LINES:
                 out.end(tag in SPACED and not nested(tag))
             if tag == "table":
                 outer.append((out, []))
@@ -164,7 +194,7 @@ def visible_text(page: str | None) -> str:
                 own[2][0] += 1
                 out.mark = "  " * (len(places["ul"]) + len(places["ol"]) - 1) + (f"{own[2][0]}. " if own[0] == "ol" else "- ")
         places[tag].append(len(stack))
-        stack.append((tag, hides, [0]))
+        stack.append((tag, hides, state))
         hidden += hides
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}", re.I).search(page, at)

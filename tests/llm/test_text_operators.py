@@ -69,6 +69,12 @@ def test_bpe_equals_the_tokenizers_library(spark):
     ("<table><tr><td>aa<td>b<tr><td>c<td>dd</table>", "aa  b\nc   dd"),
     ("<head><title>t</title></head><div hidden>n<div>n</div></div><script>'</p>'</script><p style='display: none'>n</p>v", "v"),
     ("<a title='A hidden gem'>a</a> <i class=\"nav hidden lg:flex\">b</i> <b data-x='display:none'>c</b> <b HIDDEN=''>n</b><b id=x hidden>n</b>", "a b c"),
+    ("<math><semantics><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>n</annotation></semantics></math>!", "x=1 2 !"),
+    ("<svg><title>n</title><defs/><path d='M0'/><text>a</text><text>b</text><desc>n</desc></svg>c", "a\nb\nc"),
+    ("by <select><option>n<option selected>price<option>n</select> now", "by price now"),
+    ("<select><option disabled>n</option><option>a</option><option>n</option></select>", "a"),
+    ("<select><optgroup disabled><option>n<optgroup><option>a</select><select><option selected hidden>b<option>n</select>", "a b"),
+    ("<select multiple><option>a<option>b</select>", "a\nb"),
     ("<!-- x", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"),
     ("<div hidden>" + "<font>n" * 600 + "</div>v", "v"), ("<ul><li>a" + "<font>" * 600 + "<li>b</ul>", "- a\n- b"),
     ("<pre><code><b><i><u>if</u> <s>x</s>:\n\n    <u>y</u>\n  z</i></b></code></pre>", "if x:\n\n    y\n  z"),
