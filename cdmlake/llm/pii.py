@@ -29,7 +29,10 @@ IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL = re.compile(r"""[^\s"'<>]+""")
-NUMBER = re.compile(r"""(?:[ \t]*(?:no|nr|number|num)\b)?[ \t.:#="']{1,4}([A-Za-z0-9][A-Za-z0-9-]{4,62}[A-Za-z0-9])""")
+LEAD = re.compile(r"""(?:[ \t]*(?:no|nr|number|num)\b)?[ \t.:#="']{1,4}(?=[A-Za-z0-9])""")
+# An account number or token, with the characters of Base64 and signed tokens inside it.
+VALUE = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9_./+~-]*[A-Za-z0-9_])?(?:[+/-]*={1,2})?")
+PRINTED_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -43,6 +46,15 @@ def iban(value: str) -> bool:
         int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int) -> int:
+    """Where the longest IBAN from ``start`` ends, printed in groups or not; 0 if there is none."""
+    m = PRINTED_IBAN.match(text, start)
+    end = m.end() if m else 0
+    while end > start and not iban(re.sub("[ -]", "", text[start:end])):
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))
+    return max(end, 0)
+
+
 def automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for anchor, kind in [("@", "email"), ("+", "phone"), *((str(d), "digit") for d in range(10)), *((s, "url") for s in SCHEMES)]:
@@ -90,9 +102,14 @@ def find(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]
             if at >= free["url"] and (m := URL.match(text, last + 1)):
                 free["url"] = m.end()
                 spans.append(("url", at, m.end()))
-        elif (m := NUMBER.match(text, last + 1)) and m.start(1) >= free["account"] and sum(c.isdigit() for c in m[1]) >= 5:
-            free["account"] = m.end()
-            spans.append(("iban" if iban(m[1].replace("-", "")) else "account", *m.span(1)))
+        elif (m := LEAD.match(text, last + 1)) and (start := m.end()) >= free["account"]:
+            if end := iban_end(text, start):
+                spans.append(("iban", start, end))
+            else:
+                end = VALUE.match(text, start).end()
+                if end - start >= 6 and sum(c.isdigit() for c in text[start:end]) >= 5:
+                    spans.append(("account", start, end))
+            free["account"] = end
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -39,6 +39,16 @@ def test_personal_data_matches_plain_patterns():
         assert [s for s in pii.find(text, anchors) if s[0] in pii.BASE_KINDS] == base_spans(text), text
 
 
+@pytest.mark.parametrize("text, left", [  # made up
+    ("token: " + "a1B2" * 25 + " end", "token: <ACCOUNT> end"), ("secret=ab12_cd34.ef56/gh+78== end", "secret=<ACCOUNT> end"),
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC X", "IBAN: <IBAN> BIC X"), ("IBAN DE89370400440532013000.", "IBAN <IBAN>."),
+    ("account no. 12345678. Next", "account no. <ACCOUNT>. Next"), ("account-token.secret: 1234567", "account-token.secret: <ACCOUNT>"),
+    ("IBAN: DE89 3704 0044 0532 0130 01", "IBAN: DE89 3704 0044 0532 0130 01"),
+])
+def test_announced_values_are_redacted_to_their_end(text, left):
+    assert pii.redact(text, pii.find(text, pii.automaton())) == left
+
+
 def test_redaction_leaves_clean_text_alone(spark):
     texts = ODD + ["write to ann@example.org or +1 (555) 010-9999", 'token = "04dbebab91ab85687d33eeaaf9ac699e"']  # made up
     out = {r.doc_id: r for r in pii.redacted(docs(spark, texts)).collect()}
