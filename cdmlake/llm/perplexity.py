@@ -1,10 +1,15 @@
 """Quality rules: repetition limits and bands of character n-gram perplexity.
 
-A modified Kneser-Ney model of order 4 is counted over every document by Spark.
-Characters are first folded into 32 classes (letters without case or accent, white
-space, digits, punctuation, symbols, other scripts), which bounds the model by
-32^4 n-grams however large the corpus grows. The model holds one sorted key array per
-order. Each language has its own band of usual perplexity; documents outside it,
+N-grams of five real characters, in any script, are counted over every document by
+Spark, so the model grows with the corpus. A document is judged by what all others
+hold: its own counts are taken out first. The most frequent n-grams are broadcast,
+and the rest are joined to the documents that hold them.
+
+What the n-grams leave open is filled in by a modified Kneser-Ney model of order 4 over
+32 classes of characters (letters without case or accent, white space, digits,
+punctuation, symbols, other scripts) and by how frequent a character is in its class.
+The characters show odd spelling, the classes alone an odd make-up, such as symbols
+strewn among words. Each language has its own band of usual perplexity for both; documents outside either,
 and documents that break a repetition or length rule, are not kept.
 """
 
@@ -15,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmlake.llm.rows import add_columns
@@ -23,11 +28,16 @@ from cdmlake.llm.rows import add_columns
 ORDER = 4
 BITS = 5  # a character class
 SPACE, DIGIT, PUNCTUATION, SYMBOL, OTHER = 0, 27, 28, 29, 30
+REACH = 5  # real characters in an n-gram
+POINT_BITS = 21  # of a key, for the last character; the rest is a hash of those before it
+FREQUENT = 1 << 20  # n-grams that are broadcast
+PRIOR = 5.0  # occurrences that the class model's guess weighs as much as
 FEWEST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words
 WINDOW = 8
 # Quartile distances that a long document may lie from its language's median.
 BAND_WIDTH = 4.0
+MEASURES = ["log_perplexity", "class_log_perplexity"]
 # Characters at which chance alone doubles the squared spread of a text's mean.
 SHORT_TEXT = 400
 SYMBOLS = b"#*$%&|<>"
@@ -136,6 +146,118 @@ def train(docs: DataFrame) -> list[Level]:
     return kneser_ney(counted["key"].to_numpy(), counted["n"].to_numpy())
 
 
+def character_keys(text: str) -> np.ndarray:
+    """The key of the REACH characters that end at each one; the text is led in by spaces."""
+    points = np.frombuffer((" " * (REACH - 1) + text).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    n = len(points) - REACH + 1
+    before = np.zeros(n, np.uint64)
+    for i in range(REACH - 1):
+        before = (before + points[i:i + n] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (before >> np.uint64(POINT_BITS + 1) << np.uint64(POINT_BITS) | points[REACH - 1:]).view(np.int64)
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def count_characters(docs: DataFrame) -> DataFrame:
+    """How often each n-gram of real characters occurs in all texts, and how often its first ones do: key, n, n_before."""
+    def run(batches):
+        keys, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        for text in (t for batch in batches for t in [*batch.column(0).to_pylist(), None]):
+            if text:
+                waiting.append(character_keys(text))
+                size += len(waiting[-1])
+            if size > 2_000_000:
+                more = np.unique(np.concatenate(waiting), return_counts=True)
+                keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
+                waiting, size = [], 0
+                if len(keys) > 4_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+                    keys, counts = keys[:0], counts[:0]
+        if waiting:
+            more = np.unique(np.concatenate(waiting), return_counts=True)
+            keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    before = F.shiftright("key", POINT_BITS)
+    counted = docs.select("text").mapInArrow(run, "key long, n long").withColumn("before", before) \
+        .repartition("before").groupBy("before", "key").agg(F.sum("n").alias("n"))
+    return counted.select("key", "n", F.sum("n").over(Window.partitionBy("before")).alias("n_before"))
+
+
+def fewest_of_frequent(counted: DataFrame) -> int:
+    """The power of two from which on n-grams are frequent, so that at most FREQUENT are; 1 if all are."""
+    sizes = {r.power: r.n for r in counted.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("n")).collect()}
+    return 1 << next(p for p in range(65) if sum(n for power, n in sizes.items() if power >= p) <= FREQUENT)
+
+
+def point_shares(counted: DataFrame, table: np.ndarray) -> np.ndarray:
+    """How large a part of its class each code point makes up. At most one count for each Unicode character reaches the driver."""
+    points = counted.groupBy(F.col("key").bitwiseAND((1 << POINT_BITS) - 1).alias("point")).agg(F.sum("n").alias("n")).toArrow()
+    at, n = points["point"].to_numpy(), points["n"].to_numpy()
+    classes = table[np.minimum(at, 0x3000)]
+    shares = np.zeros(0x110000, np.float32)
+    shares[at] = n / np.bincount(classes, n, minlength=1 << BITS)[classes]
+    return shares
+
+
+def log_perplexities(docs: DataFrame) -> DataFrame:
+    """Each distinct text that is not empty: text_key, its xxhash64, log_perplexity, and class_log_perplexity by the classes alone."""
+    context = docs.sparkSession.sparkContext
+    counted = count_characters(docs).checkpoint()
+    fewest = fewest_of_frequent(counted)
+    frequent = counted.where(F.col("n") >= fewest).toArrow().sort_by("key")
+    model = context.broadcast((train(docs), point_shares(counted, class_table()), *(frequent[c].to_numpy() for c in ("key", "n", "n_before"))))
+
+    def run(batches):
+        levels, shares, known, n, n_before = model.value
+        table = class_table()
+        log_guesses = log_probability(levels, np.arange(1 << (BITS * ORDER), dtype=np.int64))
+        guesses = np.exp(log_guesses)
+        for batch in batches:
+            parts = []
+            for text_key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if not text:
+                    continue
+                keys = character_keys(text)
+                order = np.argsort(keys)
+                first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+                own = np.diff(np.append(first, len(keys)))
+                example = order[first]
+                keys = keys[example]
+                start = np.flatnonzero(np.concatenate([[True], np.diff(keys >> POINT_BITS) != 0]))
+                own_before = np.repeat(np.add.reduceat(own, start), np.diff(np.append(start, len(keys))))
+                classes = ngram_keys(text, table)
+                guess = guesses[classes[example]] * shares[keys & ((1 << POINT_BITS) - 1)]
+                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+                at = at[here]
+                chance = (n[at] - own[here] + PRIOR * guess[here]) / (n_before[at] - own_before[here] + PRIOR) if len(at) else np.ones(0)
+                rare = ~here
+                # The sum over frequent n-grams has a negative key, which no n-gram has.
+                parts.append((np.full(1 + rare.sum(), text_key), np.append(keys[rare], -1 - abs(text_key >> 1)), np.append(own[rare], own[here].sum()),
+                              np.append(own_before[rare], 0), np.append(guess[rare], 0.0), np.append(np.zeros(rare.sum()), (own[here] * np.log(chance)).sum()),
+                              np.append(np.zeros(rare.sum()), log_guesses[classes].sum())))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
+                                                 ["text_key", "key", "own", "own_before", "guess", "log_sum", "class_sum"])
+
+    found = docs.select(F.xxhash64("text").alias("text_key"), "text") \
+        .mapInArrow(run, "text_key long, key long, own long, own_before long, guess double, log_sum double, class_sum double")
+    if fewest > 1:
+        chance = (F.col("n") - F.col("own") + PRIOR * F.col("guess")) / (F.col("n_before") - F.col("own_before") + PRIOR)
+        found = found.join(counted.where(F.col("n") < fewest), "key", "left") \
+            .withColumn("log_sum", F.when(F.col("key") < 0, F.col("log_sum")).otherwise(F.col("own") * F.log(chance)))
+    # Copies of a text add to both sums alike.
+    return found.groupBy("text_key").agg((-F.sum("log_sum") / F.sum("own")).alias("log_perplexity"),
+                                         (-F.sum("class_sum") / F.sum("own")).alias("class_log_perplexity"))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside a window of WINDOW words that the text holds twice or more."""
     if len(words) <= WINDOW:
@@ -169,44 +291,38 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add each text's counts, whether they break a base rule, and its log perplexity.
+    """Add each text's counts, whether they break a base rule, and its log perplexity by characters and by classes.
 
     A null or empty text has zero counts, fails the base rules and has a null
     perplexity.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs))
-
-    def start():
-        table = class_table()
-        chances = log_probability(model.value, np.arange(1 << (BITS * ORDER), dtype=np.int64))
-
-        def row(text):
-            n_words, *rest, n_repeated = measures(text)
-            failed = n_words < FEWEST_WORDS or 100 * n_repeated > MOST_REPEATED * n_words
-            return n_words, *rest, n_repeated, failed, \
-                float(-chances[ngram_keys(text, table)].mean()) if text else None
-
-        return row
+    def row(text):
+        n_words, *rest, n_repeated = measures(text)
+        return n_words, *rest, n_repeated, n_words < FEWEST_WORDS or 100 * n_repeated > MOST_REPEATED * n_words
 
-    return add_columns(docs, ["text"], "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                       "n_repeat_words long, base_failed boolean, log_perplexity double", start)
+    scores = log_perplexities(docs).checkpoint()
+    measured = add_columns(docs, ["text"], "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                           "n_repeat_words long, base_failed boolean", lambda: row)
+    return measured.drop(*MEASURES).withColumn("text_key", F.when(F.col("text") != "", F.xxhash64("text"))) \
+        .join(scores, "text_key", "left").drop("text_key")
 
 
 def judge(docs: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """``measure`` plus kept: no base rule is broken and perplexity lies in the language's band.
+    """``measure`` plus kept: no base rule is broken and both perplexities lie in the language's bands.
 
-    The band reaches ``width`` quartile distances to both sides of the median of
+    A band reaches ``width`` quartile distances to both sides of the median of
     the language's documents that pass the base rules, and further for short
-    texts, whose mean varies more. Documents without a language share one band.
+    texts, whose mean varies more. Documents without a language share their bands.
     Every input column and row is kept.
     """
     measured = measure(docs)
     quartiles = measured.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(
-        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1000).alias("q"))
-    bands = quartiles.select("band_lang", F.col("q")[1].alias("band_middle"),
-                             (width * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.01))).alias("band_reach"))
-    off = F.abs(F.col("log_perplexity") - F.col("band_middle"))
-    reach = F.col("band_reach") * F.sqrt(1 + SHORT_TEXT / F.greatest("word_chars", F.lit(1)))
+        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"band_{m}") for m in MEASURES))
+    within = F.lit(True)
+    for m in MEASURES:
+        low, middle, high = (F.col(f"band_{m}")[i] for i in range(3))
+        reach = width * F.greatest(high - low, F.lit(0.01)) * F.sqrt(1 + SHORT_TEXT / F.greatest("word_chars", F.lit(1)))
+        within &= F.abs(F.col(m) - middle) <= reach
     # One row a language: far below any table that could not be broadcast.
-    return measured.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left").withColumn(
-        "kept", F.coalesce(~F.col("base_failed") & (off <= reach), F.lit(False))).drop("band_lang", "band_middle", "band_reach")
+    return measured.join(F.broadcast(quartiles), F.col("lang").eqNullSafe(F.col("band_lang")), "left").withColumn(
+        "kept", F.coalesce(~F.col("base_failed") & within, F.lit(False))).drop("band_lang", *(f"band_{m}" for m in MEASURES))

@@ -115,6 +115,20 @@ def test_model_is_a_distribution_and_finds_odd_text(spark):
     assert all(out[i] for i in range(300)) and not any(out[i] for i in range(300, 304))
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 500, 0])
+def test_shuffled_letters_are_odd_in_any_script(spark, monkeypatch, frequent):
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(12)
+    words = [prose(rng, 1, "абвгдежзиклмнопрстуфхцчшыэюя") for _ in range(150)]
+    texts = [" ".join(rng.choice(words) for _ in range(80)) for _ in range(200)]
+    for i in range(0, 200, 20):  # made-up gibberish of the same letters
+        texts[i] = " ".join("".join(rng.sample(texts[i].replace(" ", ""), 5)) for _ in range(80))
+    rows = [(i, t, "ru", "x") for i, t in enumerate([*texts, texts[1]])]
+    out = {r.doc_id: r for r in perplexity.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(out) == 201 and [i for i in range(200) if not out[i].kept] == list(range(0, 200, 20))
+    assert out[200].log_perplexity == pytest.approx(out[1].log_perplexity)
+
+
 def test_resampling_draws_what_looks_good(spark):
     rng = random.Random(11)
     rows = [(i, prose(rng, 80) if i % 5 else prose(rng, 80, "qxzjkv"), "en", "x") for i in range(400)] + [(400, None, None, None), (401, "", None, None)]
