@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmlake.llm import (
-    bpe, embedding_neighbors, html_text, packing, perplexity, pii, resampling, shingle_join, toxicity, warc,
+    bpe, embedding_neighbors, filter_audit, html_text, packing, perplexity, pii, resampling, shingle_join, toxicity, warc,
 )
 from cdmlake.session import new_run_dir
 
@@ -79,3 +79,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links to near copies, its group, and whether it stands for the group."""
     return embedding_neighbors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, step by step, in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                              filter_audit.text_failures(F.col("text")), copies="E", part=F.col("lang"))
