@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmlake.llm import (
-    bpe, embedding_neighbors, filter_audit, html_text, packing, perplexity, pii, resampling, shingle_join, toxicity, warc,
+    bpe, embedding_neighbors, filter_audit, html_text, mixing, packing, perplexity, pii, resampling,
+    shingle_join, toxicity, warc,
 )
 from cdmlake.session import new_run_dir
 
@@ -85,3 +86,10 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each language, step by step, in every order."""
     return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"),
                               filter_audit.text_failures(F.col("text")), copies="E", part=F.col("lang"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    size = F.regexp_count("text", F.lit(filter_audit.WORD))
+    mixed = mixing.mix(table(spark, folder, "documents"), size, F.col("source"), weights=[5, 2, 1])
+    return mixed.select("doc_id", "size", "source_size", F.col("source_target").alias("target"), (F.col("copies") * F.col("size")).alias("taken"))
