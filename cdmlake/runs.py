@@ -12,14 +12,19 @@ read the care site extract from delimited text instead of Parquet.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmlake.analytics import approx, conditions, drugs, models, observation, population, visits
+from cdmlake.analytics import approx, conditions, drugs, matching, models, observation, population, visits
 from cdmlake.functions.casts import to_date, to_int, to_timestamp
 from cdmlake.jobs import load as L
 from cdmlake.jobs.derived import conditions_from_measurements, recovered_drugs
+from cdmlake.jobs.missing_visits import assign_visits
 from cdmlake.jobs.recovery import conformed_with_extract_time, merge_latest
+from cdmlake.jobs.release import RELEASED, release
+from cdmlake.jobs.snapshot import consistent_snapshot
 from cdmlake.operators import audit as audit_ops
 from cdmlake.operators.conform import field_column, keep_valid, pad, project
 from cdmlake.plans.tables import (
@@ -166,6 +171,30 @@ def recover_uncoded_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
     return target.read(spark, "drug_exposure")
 
 
+def assign_missing_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write diagnoses, drug records and test results with missing visits filled in; one row per record that named none."""
+    t = Conformed(spark, source_dir)
+    tables = {name: getattr(t, name) for name in ("condition_occurrence", "drug_exposure", "measurement")}
+    return assign_visits(tables, t.visit_occurrence, sinks.FolderTarget(new_run_dir(spark, "assigned-visits")))
+
+
+def consistent_cdm_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a copy of all eight tables fit for primary and foreign keys; what was repaired in each."""
+    target = sinks.FolderTarget(new_run_dir(spark, "snapshot"))
+    return consistent_snapshot(spark, {c.table: _raw(spark, source_dir, c.table) for c in LOAD_ORDER}, target)
+
+
+def deidentified_release(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write persons and their records with ids replaced, dates shifted and free text left out; returns them.
+
+    The same secret gives the same keys and dates. Without one, a fresh secret is drawn and forgotten, so later
+    releases can't be joined to this one.
+    """
+    t, target = Conformed(spark, source_dir), sinks.FolderTarget(new_run_dir(spark, "release"))
+    release({name: getattr(t, name) for name in RELEASED}, secret or secrets.token_bytes(32), target)
+    return target.read(spark, "release")
+
+
 def load_continue_on_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load location, person from a path that does not exist, and measurement.
 
@@ -356,6 +385,12 @@ def condition_then_drug_cohort(spark: SparkSession, source_dir: str) -> DataFram
     return conditions.condition_then_drug_cohort(t.condition_occurrence, t.drug_exposure)
 
 
+def matched_controls(spark: SparkSession, source_dir: str, condition: int = 2000005, controls: int = 4) -> DataFrame:
+    """Persons newly diagnosed with a condition, each with like persons who did not have it by then."""
+    t = Conformed(spark, source_dir)
+    return matching.matched_controls(t.person, t.condition_occurrence, t.observation_period, condition, controls)
+
+
 def condition_era(spark: SparkSession, source_dir: str) -> DataFrame:
     """Condition eras with a 30-day persistence window."""
     return conditions.condition_era(Conformed(spark, source_dir).condition_occurrence)
