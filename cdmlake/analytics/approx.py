@@ -5,24 +5,17 @@
   encoding.
 * Quantiles use Spark's ``percentile_approx`` with accuracy 10 000, whose
   rank error is at most 1/10 000 of the group, and returns values that occur.
-* Frequent concepts use a Misra-Gries summary per partition with ``k``
-  counters. Each summary undercounts a concept by at most (partition rows) /
-  (k + 1); summaries add up, so the merged estimate is within N / (k + 1) of
-  the truth, from one pass that holds at most ``k`` counters per task.
+* Frequent concepts use Spark's mergeable sketch of frequent items (``approx_top_k``),
+  which tracks a fixed number of items. Its estimates are never below the truth.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmlake.session import checkpoint_root, ship_with_tasks
-
-ship_with_tasks(__name__)
-
 
 def approx_distinct_persons_per_concept(measurements: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and estimated distinct persons per measurement concept."""
@@ -41,47 +34,16 @@ def approx_visit_length_quantiles(visits: DataFrame, accuracy: int = 10000) -> D
         F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
 
 
-TOTAL_KEY = -1  # marks the row carrying a partition's row count
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
-        total = 0
-        for pdf in batches:
-            values = pdf["item"].dropna().astype("int64")
-            total += len(pdf)
-            # Pre-count the batch, then feed each distinct item with its weight.
-            for item, w in values.value_counts(sort=False).items():
-                if item in counters:
-                    counters[item] += w
-                    continue
-                counters[item] = w
-                if len(counters) > k:
-                    cut = min(counters.values())
-                    counters = {i: c - cut for i, c in counters.items() if c > cut}
-        rows = [(TOTAL_KEY, total, True)] + [(i, c, False) for i, c in counters.items()]
-        yield pd.DataFrame(rows, columns=["item", "count", "is_total"])
-    return summarize
-
-
 def frequent_items(df: DataFrame, item: str, min_share: float = 0.01, k: int = 2000) -> DataFrame:
     """Items making up at least ``min_share`` of rows, with estimated counts, from one pass.
 
     Every item at or above ``min_share`` is listed; no item below
-    ``min_share - 1/(k+1)`` is; estimates are within N/(k+1) of the truth.
-    Weighted Misra-Gries with a weight-aware decrement keeps these bounds.
+    ``min_share - 1/(k+1)`` is; estimates are at most N/(k+1) above the truth.
     """
-    sketches = df.select(F.col(item).cast("long").alias("item")).mapInPandas(
-        _misra_gries(k), "item long, count long, is_total boolean")
-    # The merged summary has at most one row per distinct item (plus the
-    # total); checkpointing it keeps the data itself to a single pass.
-    checkpoint_root(df.sparkSession)
-    merged = sketches.groupBy("item", "is_total").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    threshold = min_share * total - total / (k + 1)
-    return merged.where(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
-        F.col("item").alias(item), F.col("count").alias("rows_estimate"))
+    tracked = math.ceil(3.5 * (k + 1))  # the sketch errs by 3.5 / tracked at most
+    found = df.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(`{item}`, {tracked}, {tracked})").alias("top"))
+    return found.select("rows", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("rows"))) \
+        .select(F.col("item").alias(item), F.col("count").alias("rows_estimate"))
 
 
 def approx_top_measurement_concepts(measurements: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -16,7 +16,6 @@ committed is written twice, and no folder is deleted.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cdmlake.jobs import load as L
 from cdmlake.jobs.markers import Markers
+from cdmlake.jobs.parted import PartedTable
 from cdmlake.operators.conform import field_column, project, required_present
 from cdmlake.plans.tables import LOAD_ORDER, MEASUREMENT
 from cdmlake.session import new_run_dir
@@ -172,37 +172,20 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
                        F.col("v.extracted_at").alias("extracted_at"))
 
 
-class VersionedTable:
-    """A table replaced by whole new versions; each version is committed by its own marker.
-
-    Markers are only ever added, and the greatest committed version is current.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.markers = Markers(spark, f"{self.root}/_versions", "version string, path string")
-
-    def current_path(self) -> str | None:
-        best = self.markers.read().orderBy(F.col("version").desc()).first()
-        return best["path"] if best else None
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
-
-    def write_version(self, df: DataFrame) -> str:
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/data/version-{version}"
-        df.write.mode("errorifexists").parquet(path)
-        self.markers.write(version, version, path)
-        return path
+ID_RANGE = 1 << 22  # ids in one part of the merged target: 1,024 parts at most, each of a few million rows
 
 
 def upsert(spark: SparkSession, store_root: str, incoming: DataFrame) -> DataFrame:
-    """Merge a batch into the versioned measurement target; returns the new current table."""
-    table = VersionedTable(spark, store_root)
-    merged = merge_latest(table.read(), incoming)
-    return spark.read.parquet(table.write_version(merged))
+    """Merge a batch into the measurement target; returns the new current table.
+
+    Only the id ranges that the batch touches are read and written.
+    """
+    table = PartedTable(spark, store_root, f"{', '.join(f'{f.name} {f.dtype}' for f in MEASUREMENT.fields)}, extracted_at timestamp", "id_range")
+    id_range = F.floor(F.col("measurement_id") / ID_RANGE)
+    touched = [r[0] for r in incoming.select(id_range).distinct().collect()]
+    if touched:
+        table.replace(merge_latest(table.read(touched), incoming).withColumn("id_range", id_range), touched)
+    return table.read()
 
 
 def upsert_measurement_latest(spark: SparkSession, source_dir: str) -> DataFrame:

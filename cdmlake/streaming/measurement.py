@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmlake.jobs.markers import Markers
+from cdmlake.jobs.parted import PartedTable
 from cdmlake.jobs.recovery import conformed_with_extract_time
 from cdmlake.operators.conform import KEPT, check_source, flag_kept
-from cdmlake.operators.frames import union_all
 from cdmlake.plans.tables import MEASUREMENT
 
 MARKER_SCHEMA = "batch_id long, path string, rows_read long, rows_kept long, max_event_date date"
@@ -149,81 +149,39 @@ def stream_measurement_versions(spark: SparkSession, folder: str, schema: T.Stru
     return latest.select("measurement_id", "v.rows", "v.versions", "v.first_extracted_at", "v.last_extracted_at")
 
 
-DAILY_PARTIAL_SCHEMA = "measurement_date date, measurement_concept_id int, person_id int, n bigint"
-
-
-def _month():
-    return F.trunc("measurement_date", "month")
-
-
-def _daily_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("measurement_date", "measurement_concept_id").agg(
-        F.sum("n").alias("rows"), F.countDistinct("person_id").alias("persons"))
-
-
+PER_PERSON_SCHEMA = "measurement_date date, measurement_concept_id int, person_id int, n bigint"
 COUNTS_SCHEMA = "measurement_date date, measurement_concept_id int, rows bigint, persons bigint"
-MONTHS_MARKER = "batch_id long, path string, months array<date>"
-
-
-def _current_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    """The counts table: each month taken from the latest batch that refreshed it."""
-    latest = Markers(spark, f"{counts_root}/_batches", MONTHS_MARKER).read().select("batch_id", "path", F.explode("months").alias("month")) \
-        .groupBy("month").agg(F.max_by("path", "batch_id").alias("path"))
-    by_path: dict[str, list] = {}
-    for r in latest.collect():
-        by_path.setdefault(r["path"], []).append(r["month"])
-    parts = [spark.read.schema(COUNTS_SCHEMA).parquet(p).where(_month().isin(months))
-             for p, months in by_path.items()]
-    return union_all(parts) if parts else spark.createDataFrame([], COUNTS_SCHEMA)
 
 
 def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
                                     checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows and distinct persons per (measurement date, concept), updated after every batch.
 
-    Each batch stores its rows counted per (date, concept, person) in one
-    partials table partitioned by month and write attempt. The counts of the
-    months the batch touched are then recomputed - reading just those month
-    partitions of committed attempts - and written with a marker naming the
-    months they replace; untouched months are never rewritten, and late rows
-    simply touch older months. A month's counts are bounded by its days times
-    the concepts, not by the number of rows.
+    The target keeps one table of rows per (date, concept, person) and one of the counts, both in
+    parts of a month. A batch adds its rows to the months that it touches and counts those anew. Late
+    rows simply touch older months, and no work grows with the number of earlier batches.
     """
-    ledger = BatchLedger(spark, f"{target_root}/partials_log")
-    partials_root = f"{target_root}/partials"
-    counts_root = f"{target_root}/counts"
+    per_person = PartedTable(spark, f"{target_root}/per_person", PER_PERSON_SCHEMA, "month")
+    counts = PartedTable(spark, f"{target_root}/counts", COUNTS_SCHEMA, "month")
     check_source(spark.createDataFrame([], schema), MEASUREMENT)
+    keys = ["measurement_date", "measurement_concept_id"]
+    month = (F.year("measurement_date") * 12 + F.month("measurement_date") - 1).cast("long")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not ledger.is_committed(batch_id):
-            kept = flag_kept(batch, MEASUREMENT).where(F.col(KEPT))
-            attempt = uuid.uuid4().hex
-            partial = kept.groupBy("measurement_date", "measurement_concept_id", "person_id").agg(
-                F.count(F.lit(1)).alias("n")).withColumn("month", _month()).withColumn("attempt", F.lit(attempt))
-            partial.write.partitionBy("month", "attempt").mode("append").parquet(partials_root)
-            ledger.commit(batch_id, attempt)
-        refreshed, name = Markers(spark, f"{counts_root}/_batches", MONTHS_MARKER), f"batch-{batch_id:012d}"
-        if refreshed.written(name):
-            return
-        this_attempt = ledger.markers().where(F.col("batch_id") == batch_id).first()["path"]
-        # The months one batch touches are bounded by the calendar; as literals
-        # they prune the partials to those month folders only.
-        touched = [r[0] for r in spark.read.schema(DAILY_PARTIAL_SCHEMA + ", month date, attempt string")
-                   .parquet(partials_root).where(F.col("attempt") == this_attempt)
-                   .select("month").distinct().collect()]
-        if not touched:
-            return
-        committed = ledger.markers().select(F.col("path").alias("attempt"))
-        partials = spark.read.schema(DAILY_PARTIAL_SCHEMA + ", month date, attempt string") \
-            .parquet(partials_root).where(F.col("month").isin(touched)) \
-            .join(F.broadcast(committed), "attempt", "left_semi")
-        out = f"{counts_root}/data/batch-{batch_id:012d}/attempt-{uuid.uuid4().hex}"
-        _daily_counts(partials).write.mode("errorifexists").parquet(out)
-        refreshed.write(name, batch_id, out, touched)
-
-    _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch),
-         checkpoint)
-    return _current_counts(spark, counts_root)
+        # Batches are numbered from 0 and commit one version each, so a repeated batch finds its version there.
+        kept = flag_kept(batch, MEASUREMENT).where(F.col(KEPT))
+        new = kept.groupBy(*keys, "person_id").agg(F.count("*").alias("n")).withColumn("month", month)
+        if per_person.version() <= batch_id:
+            touched = [r[0] for r in kept.select(month).distinct().collect()]  # bounded by the calendar
+            merged = per_person.read(touched).unionByName(new.drop("month")).groupBy(*keys, "person_id").agg(F.sum("n").alias("n"))
+            per_person.replace(merged.withColumn("month", month), touched)
+        if counts.version() <= batch_id:
+            touched = [r[0] for r in kept.select(month).distinct().collect()]
+            daily = per_person.read(touched).groupBy(*keys).agg(F.sum("n").alias("rows"), F.count("*").alias("persons"))
+            counts.replace(daily.withColumn("month", month), touched)
+
+    _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch), checkpoint)
+    return counts.read()
 
 
 LATE_SCHEMA = "measurement_date date, measurement_concept_id int, on_time bigint, set_aside bigint"

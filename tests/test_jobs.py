@@ -15,6 +15,7 @@ from cdmlake import runs
 from cdmlake.jobs import load as L
 from cdmlake.jobs import recovery
 from cdmlake.jobs.conformed_sql import CONFORMED_SQL
+from cdmlake.jobs.parted import PartedTable
 from cdmlake.operators.conform import ContractError
 from cdmlake.plans.tables import CONTRACTS, LOAD_ORDER
 from cdmlake.sources import sinks
@@ -154,6 +155,22 @@ def test_upsert_keeps_latest_version_in_any_batch_order(spark):
         assert g.value_as_concept_id == (None if pd.isna(v) else int(v))
 
 
+def test_upsert_rewrites_only_the_id_ranges_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(recovery, "ID_RANGE", 1000)
+    root = tempfile.mkdtemp(prefix="ranges-", dir="/tmp")
+    rows = recovery.conformed_with_extract_time(spark.read.parquet(f"{data_dir('sf0.001')}/tb_measurement.parquet"))
+    recovery.upsert(spark, root, rows)
+    table = PartedTable(spark, root, "measurement_id int", "id_range")
+    before, one = table.parts(), rows.where("measurement_id between 1000 and 1999")
+    later = one.withColumn("extracted_at", F.col("extracted_at") + F.expr("interval 9 years")).withColumn("person_id", F.lit(-5))
+    out = recovery.upsert(spark, root, later)
+    after = table.parts()
+    assert len(before) > 2 and {part for part in after if after[part] != before[part]} == {1}
+    assert rows_of(out.where("person_id <> -5")) == rows_of(recovery.merge_latest(None, rows).where("measurement_id not between 1000 and 1999"))
+    assert out.where("person_id = -5").count() == one.select("measurement_id").distinct().count() > 0
+    assert table.version() == 2 and rows_of(recovery.upsert(spark, root, rows.limit(0))) == rows_of(out) and table.version() == 2
+
+
 def test_export_csv_round_trips_text_exactly(spark):
     # Made-up values for the test: commas, quotes, line breaks, outer spaces, accents.
     rows = [(1, "a, \"quoted\"\nsecond line", "  São  ", None), (2, "", "x", 5), (3, "plain", None, -7)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cdmlake import runs
 from cdmlake.analytics import approx, models
+from cdmlake.jobs.parted import PartedTable
 from cdmlake.operators.components import connected_components
 from cdmlake.operators.pairs import pair_counts
 from cdmlake.streaming import measurement as S
@@ -74,6 +75,26 @@ def test_stream_daily_counts_match_a_batch_computation(spark):
     assert rows_of(out) == rows_of(expected)
 
 
+def test_daily_counts_stopped_between_their_tables_repeat_nothing(spark, monkeypatch):
+    src, folder, tagged = _arrivals(spark, "sf0.001", files=2)
+    _deliver(tagged, folder, [1, 2])
+    root, replace, calls = tempfile.mkdtemp(prefix="stopped-", dir="/tmp"), PartedTable.replace, []
+
+    def stopping(self, *args):
+        calls.append(self.root)
+        if len(calls) == 4:
+            raise RuntimeError("stopped after adding the batch's rows, before counting them")
+        return replace(self, *args)
+
+    monkeypatch.setattr(PartedTable, "replace", stopping)
+    with pytest.raises(Exception):
+        S.stream_daily_measurement_counts(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
+    out = S.stream_daily_measurement_counts(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
+    m = runs.conformed_table(spark, data_dir("sf0.001"), "measurement")
+    assert rows_of(out) == rows_of(m.groupBy("measurement_date", "measurement_concept_id").agg(
+        F.count("*").alias("rows"), F.countDistinct("person_id").alias("persons")))
+
+
 def test_watermark_sets_late_rows_aside_and_loses_none(spark):
     src, folder, tagged = _arrivals(spark, "sf0.001", files=3)
     _deliver(tagged, folder, [1, 2, 3])
@@ -138,7 +159,7 @@ def test_frequent_items_hold_bounds_with_a_tiny_sketch(spark):
     n = len(values)
     for item, c in truth.items():
         if c >= 0.05 * n:
-            assert item in got and truth[item] - n / 51 <= got[item] <= truth[item]
+            assert item in got and truth[item] <= got[item] <= truth[item] + n / 51
 
 
 def test_sample_is_repeatable_and_keeps_whole_persons(spark):
