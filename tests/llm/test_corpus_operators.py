@@ -139,3 +139,23 @@ def test_resampling_draws_what_looks_good(spark):
     values = spark.createDataFrame([(float(v % 37),) for v in range(1000)], "v double")
     ranked = sorted((float(v % 37) for v in range(1000)), reverse=True)
     assert [resampling.kth_largest(values, "v", k) for k in (1, 28, 500, 1000)] == [ranked[k - 1] for k in (1, 28, 500, 1000)]
+
+
+def test_unique_texts_stay_whatever_ids_they_share(spark):
+    rng = random.Random(13)
+    a, b, c = (prose(rng, 200) for _ in range(3))
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (4, b + " more"), (4, "short"), (None, a), (5, None), (5, None)]
+    df = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, first string, doc int")
+    kept = shingle_join.one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, a), (2, b), (3, c), (4, "short"), (0, a), (5, "")])
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rng = random.Random(14)
+    names = ["run", "before", "place", "rows", "text_key", "digest", "band", "of", "doc", "sampling_key"]
+    rows = [(i, prose(rng, 50), "en", *(f"{n}{i}" for n in names)) for i in range(40)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    for out in (packing.pack(df), perplexity.judge(df), resampling.resample(df, labels)):
+        assert sorted(map(tuple, out.select(*(f"`{c}`" for c in df.columns)).collect())) == rows
