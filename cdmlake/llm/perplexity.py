@@ -1,13 +1,13 @@
 """Quality rules: repetition limits and bands of character n-gram perplexity.
 
-N-grams of five real characters, in any script, are counted over every document by
-Spark, so the model grows with the corpus. A document is judged by what all others
-hold: its own counts are taken out first. The most frequent n-grams are broadcast,
-and the rest are joined to the documents that hold them.
-
-What the n-grams leave open is filled in by a modified Kneser-Ney model of order 4 over
-32 classes of characters (letters without case or accent, white space, digits,
-punctuation, symbols, other scripts) and by how frequent a character is in its class.
+The model is modified Kneser-Ney. Its highest order has n-grams of five real characters, in any
+script, counted over every document by Spark, so the model grows with the corpus. A document is
+judged by what all others hold: its own counts are taken out first. The most frequent n-grams are
+broadcast, and the rest are joined to the documents that hold them.
+
+What the discounted n-grams leave open goes to lower orders, over 32 classes of characters (letters
+without case or accent, white space, digits, punctuation, symbols, other scripts), and in a class to each
+character by how many different beginnings it follows.
 The characters show odd spelling, the classes alone an odd make-up, such as symbols
 strewn among words. Each language has its own band of usual perplexity for both; documents outside either,
 and documents that break a repetition or length rule, are not kept.
@@ -16,14 +16,14 @@ and documents that break a repetition or length rule, are not kept.
 from __future__ import annotations
 
 import unicodedata
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdmlake.llm.rows import add_columns
+from cdmlake.llm.rows import add_columns, quoted
+from cdmlake.session import checkpoint_root
 
 ORDER = 4
 BITS = 5  # a character class
@@ -31,7 +31,7 @@ SPACE, DIGIT, PUNCTUATION, SYMBOL, OTHER = 0, 27, 28, 29, 30
 REACH = 5  # real characters in an n-gram
 POINT_BITS = 21  # of a key, for the last character; the rest is a hash of those before it
 FREQUENT = 1 << 20  # n-grams that are broadcast
-PRIOR = 5.0  # occurrences that the class model's guess weighs as much as
+LEAST_CHANCE = 1e-12
 FEWEST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words
 WINDOW = 8
@@ -96,16 +96,6 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Level:
-    """One order of the model: sorted n-grams with their discounted share, sorted histories with their back-off weight."""
-
-    keys: np.ndarray
-    share: np.ndarray
-    histories: np.ndarray
-    weight: np.ndarray
-
-
 def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value stored for each wanted key of a sorted array, else the default."""
     if not len(keys):
@@ -114,33 +104,40 @@ def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: flo
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Modified Kneser-Ney levels, lowest order first, from the counts of the highest order."""
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What modified Kneser-Ney takes off a count of 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, .9, 1.9, 2.9])
+
+
+def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Levels of the model, lowest order first, from the counts of the highest order.
+
+    Each has sorted n-grams with their discounted share, and sorted histories with their back-off weight.
+    """
     order = np.argsort(keys)
     keys, counts = keys[order].astype(np.int64), counts[order].astype(np.int64)
     levels = []
     for n in range(ORDER, 0, -1):
-        n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, .9, 1.9, 2.9])
-        off = discounts[np.minimum(counts, 3)]
+        off = discounts(*(int((counts == k).sum()) for k in (1, 2, 3, 4)))[np.minimum(counts, 3)]
         histories, where = np.unique(keys >> BITS, return_inverse=True)
         total = np.bincount(where, counts)
-        levels.append(Level(keys, (counts - off) / total[where], histories, np.bincount(where, off) / total))
+        levels.append((keys, (counts - off) / total[where], histories, np.bincount(where, off) / total))
         keys, counts = np.unique(keys & ((1 << (BITS * (n - 1))) - 1), return_counts=True)
     return levels[::-1]
 
 
-def log_probability(levels: list[Level], keys: np.ndarray) -> np.ndarray:
+def log_probability(levels: list[tuple[np.ndarray, ...]], keys: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each n-gram's last character after the others."""
     chance = np.full(len(keys), 1 / (1 << BITS))
-    for n, level in enumerate(levels, 1):
+    for n, (ngrams, share, histories, weight) in enumerate(levels, 1):
         own = keys & ((1 << (BITS * n)) - 1)
-        chance = found(level.keys, level.share, own, 0.0) + found(level.histories, level.weight, own >> BITS, 1.0) * chance
+        chance = found(ngrams, share, own, 0.0) + found(histories, weight, own >> BITS, 1.0) * chance
     return np.log(np.maximum(chance, 1e-12))
 
 
-def train(docs: DataFrame) -> list[Level]:
+def train(docs: DataFrame) -> list[tuple[np.ndarray, ...]]:
     """The model of all texts. At most 32^4 counts reach the driver."""
     counted = count_ngrams(docs).toArrow()
     return kneser_ney(counted["key"].to_numpy(), counted["n"].to_numpy())
@@ -165,7 +162,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_characters(docs: DataFrame) -> DataFrame:
-    """How often each n-gram of real characters occurs in all texts, and how often its first ones do: key, n, n_before."""
+    """How often each n-gram of real characters occurs in all texts: key, n and before, the hash of all but its last one."""
     def run(batches):
         keys, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
         for text in (t for batch in batches for t in [*batch.column(0).to_pylist(), None]):
@@ -184,10 +181,13 @@ def count_characters(docs: DataFrame) -> DataFrame:
             keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    before = F.shiftright("key", POINT_BITS)
-    counted = docs.select("text").mapInArrow(run, "key long, n long").withColumn("before", before) \
+    return docs.select("text").mapInArrow(run, "key long, n long").withColumn("before", F.shiftright("key", POINT_BITS)) \
         .repartition("before").groupBy("before", "key").agg(F.sum("n").alias("n"))
-    return counted.select("key", "n", F.sum("n").over(Window.partitionBy("before")).alias("n_before"))
+
+
+def discount(n: Column, off: np.ndarray) -> Column:
+    """What is taken off a count."""
+    return F.when(n >= 3, float(off[3])).when(n == 2, float(off[2])).when(n == 1, float(off[1])).otherwise(0.0)
 
 
 def fewest_of_frequent(counted: DataFrame) -> int:
@@ -197,8 +197,11 @@ def fewest_of_frequent(counted: DataFrame) -> int:
 
 
 def point_shares(counted: DataFrame, table: np.ndarray) -> np.ndarray:
-    """How large a part of its class each code point makes up. At most one count for each Unicode character reaches the driver."""
-    points = counted.groupBy(F.col("key").bitwiseAND((1 << POINT_BITS) - 1).alias("point")).agg(F.sum("n").alias("n")).toArrow()
+    """How large a part of its class each code point makes up, by the different beginnings that it follows.
+
+    At most one count for each Unicode character reaches the driver.
+    """
+    points = counted.groupBy(F.col("key").bitwiseAND((1 << POINT_BITS) - 1).alias("point")).agg(F.count("*").alias("n")).toArrow()
     at, n = points["point"].to_numpy(), points["n"].to_numpy()
     classes = table[np.minimum(at, 0x3000)]
     shares = np.zeros(0x110000, np.float32)
@@ -210,12 +213,15 @@ def log_perplexities(docs: DataFrame) -> DataFrame:
     """Each distinct text that is not empty: text_key, its xxhash64, log_perplexity, and class_log_perplexity by the classes alone."""
     context = docs.sparkSession.sparkContext
     counted = count_characters(docs).checkpoint()
+    off = discounts(*counted.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first())
+    same = Window.partitionBy("before")  # one row for each character that follows, so never many
+    counted = counted.select("key", "n", F.sum("n").over(same).alias("n_before"), F.sum(discount(F.col("n"), off)).over(same).alias("held")).checkpoint()
     fewest = fewest_of_frequent(counted)
     frequent = counted.where(F.col("n") >= fewest).toArrow().sort_by("key")
-    model = context.broadcast((train(docs), point_shares(counted, class_table()), *(frequent[c].to_numpy() for c in ("key", "n", "n_before"))))
+    model = context.broadcast((train(docs), point_shares(counted, class_table()), *(frequent[c].to_numpy() for c in ("key", "n", "n_before", "held"))))
 
     def run(batches):
-        levels, shares, known, n, n_before = model.value
+        levels, shares, known, n, n_before, held = model.value
         table = class_table()
         log_guesses = log_probability(levels, np.arange(1 << (BITS * ORDER), dtype=np.int64))
         guesses = np.exp(log_guesses)
@@ -237,11 +243,14 @@ def log_perplexities(docs: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                 here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
                 at = at[here]
-                chance = (n[at] - own[here] + PRIOR * guess[here]) / (n_before[at] - own_before[here] + PRIOR) if len(at) else np.ones(0)
+                others, total = n[at] - own[here], n_before[at] - own_before[here]
+                taken = off[np.minimum(others, 3)]
+                left = np.minimum(held[at] - off[np.minimum(n[at], 3)] + taken, total)
+                chance = np.where(total > 0, (others - taken + left * guess[here]) / np.maximum(total, 1), guess[here])
                 rare = ~here
                 # The sum over frequent n-grams has a negative key, which no n-gram has.
                 parts.append((np.full(1 + rare.sum(), text_key), np.append(keys[rare], -1 - abs(text_key >> 1)), np.append(own[rare], own[here].sum()),
-                              np.append(own_before[rare], 0), np.append(guess[rare], 0.0), np.append(np.zeros(rare.sum()), (own[here] * np.log(chance)).sum()),
+                              np.append(own_before[rare], 0), np.append(guess[rare], 0.0), np.append(np.zeros(rare.sum()), (own[here] * np.log(np.maximum(chance, LEAST_CHANCE))).sum()),
                               np.append(np.zeros(rare.sum()), log_guesses[classes].sum())))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
@@ -250,9 +259,12 @@ def log_perplexities(docs: DataFrame) -> DataFrame:
     found = docs.select(F.xxhash64("text").alias("text_key"), "text") \
         .mapInArrow(run, "text_key long, key long, own long, own_before long, guess double, log_sum double, class_sum double")
     if fewest > 1:
-        chance = (F.col("n") - F.col("own") + PRIOR * F.col("guess")) / (F.col("n_before") - F.col("own_before") + PRIOR)
+        others, total = F.col("n") - F.col("own"), F.col("n_before") - F.col("own_before")
+        taken = discount(others, off)
+        left = F.least(F.col("held") - discount(F.col("n"), off) + taken, total)
+        chance = F.when(total > 0, (others - taken + left * F.col("guess")) / total).otherwise(F.col("guess"))
         found = found.join(counted.where(F.col("n") < fewest), "key", "left") \
-            .withColumn("log_sum", F.when(F.col("key") < 0, F.col("log_sum")).otherwise(F.col("own") * F.log(chance)))
+            .withColumn("log_sum", F.when(F.col("key") < 0, F.col("log_sum")).otherwise(F.col("own") * F.log(F.greatest(chance, F.lit(LEAST_CHANCE)))))
     # Copies of a text add to both sums alike.
     return found.groupBy("text_key").agg((-F.sum("log_sum") / F.sum("own")).alias("log_perplexity"),
                                          (-F.sum("class_sum") / F.sum("own")).alias("class_log_perplexity"))
@@ -290,33 +302,40 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add each text's counts, whether they break a base rule, and its log perplexity by characters and by classes.
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
+
+
+def measure(texts: DataFrame) -> DataFrame:
+    """Counts and log perplexities, by characters and by classes, of each distinct text that is not empty.
 
-    A null or empty text has zero counts, fails the base rules and has a null
-    perplexity.
+    ``texts`` has text and two hashes of it, text_key (xxhash64) and digest, which stand for it in the result.
     """
     def row(text):
         n_words, *rest, n_repeated = measures(text)
         return n_words, *rest, n_repeated, n_words < FEWEST_WORDS or 100 * n_repeated > MOST_REPEATED * n_words
 
-    scores = log_perplexities(docs).checkpoint()
-    measured = add_columns(docs, ["text"], "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                           "n_repeat_words long, base_failed boolean", lambda: row)
-    return measured.drop(*MEASURES).withColumn("text_key", F.when(F.col("text") != "", F.xxhash64("text"))) \
-        .join(scores, "text_key", "left").drop("text_key")
+    texts = texts.where("text != ''")
+    counts = add_columns(texts, ["text"], COUNTS, lambda: row).drop("text").distinct()
+    return counts.join(log_perplexities(texts), "text_key", "left")
 
 
 def judge(docs: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """``measure`` plus kept: no base rule is broken and both perplexities lie in the language's bands.
+    """Add each text's counts, whether they break a base rule, its log perplexities, and kept.
 
+    A document is kept if no base rule is broken and both perplexities lie in the language's bands.
     A band reaches ``width`` quartile distances to both sides of the median of
     the language's documents that pass the base rules, and further for short
     texts, whose mean varies more. Documents without a language share their bands.
-    Every input column and row is kept.
+    A null or empty text has zero counts, fails the base rules and has a null perplexity.
+    Every input row is kept, and so is every column that has no added one's name.
     """
-    measured = measure(docs)
-    quartiles = measured.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(
+    checkpoint_root(docs.sparkSession)
+    keys, counts = ["text_key", "digest"], [c.split()[0] for c in COUNTS.split(", ")]
+    others = [quoted(c) for c in docs.columns if c not in (*counts, *MEASURES, "kept")]
+    keyed = docs.select(F.struct(*others).alias("doc"), F.col("lang").alias("band"), "text",
+                        F.xxhash64("text").alias("text_key"), F.unhex(F.md5("text")).alias("digest"))
+    known = measure(keyed.select("text", *keys)).checkpoint()
+    quartiles = keyed.select("band", *keys).join(known.where("not base_failed"), keys).groupBy(F.col("band").alias("of")).agg(
         *(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"band_{m}") for m in MEASURES))
     within = F.lit(True)
     for m in MEASURES:
@@ -324,5 +343,6 @@ def judge(docs: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
         reach = width * F.greatest(high - low, F.lit(0.01)) * F.sqrt(1 + SHORT_TEXT / F.greatest("word_chars", F.lit(1)))
         within &= F.abs(F.col(m) - middle) <= reach
     # One row a language: far below any table that could not be broadcast.
-    return measured.join(F.broadcast(quartiles), F.col("lang").eqNullSafe(F.col("band_lang")), "left").withColumn(
-        "kept", F.coalesce(~F.col("base_failed") & within, F.lit(False))).drop("band_lang", *(f"band_{m}" for m in MEASURES))
+    judged = keyed.drop("text").join(known, keys, "left").join(F.broadcast(quartiles), F.col("band").eqNullSafe(F.col("of")), "left")
+    return judged.select("doc.*", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts[:-1]), F.coalesce("base_failed", F.lit(True)).alias("base_failed"),
+                         *MEASURES, F.coalesce(~F.col("base_failed") & within, F.lit(False)).alias("kept"))
