@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
@@ -66,13 +66,16 @@ def parse(member: bytes) -> tuple[dict[str, str], bytes]:
     return head, payload
 
 
+def payload() -> Column:
+    return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+
+
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Pages whose payload a page with a smaller id has too: page_id and refers_to."""
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    own = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")) \
+    """Payloads that a page with a smaller id has too: page_id, digest and refers_to."""
+    own = pages.select("page_id", F.sha1(payload()).alias("digest"), F.octet_length(payload()).alias("size")) \
         .where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull())
     first = own.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return own.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return own.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -80,7 +83,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest
     page_id is stored and the others refer to it. A null html is an empty
-    payload; a page without an id is always stored. A task that is repeated writes new
+    payload; a page without an id is always stored. Rows that share a page_id are told apart by their payload. A task that is repeated writes new
     archives, and the index names only those of the attempt that counted.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -109,7 +112,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
         if out:
             out.close()
 
-    pages.select("page_id", "url", "html").join(revisits(pages, least_bytes), "page_id", "left") \
+    pages.select("page_id", "url", "html", F.sha1(payload()).alias("digest")).join(revisits(pages, least_bytes), ["page_id", "digest"], "left") \
         .select("page_id", "url", "html", "refers_to").mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 

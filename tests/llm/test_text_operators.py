@@ -134,3 +134,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read(warc.write(df.limit(0), str(tmp_path / "none")), str(tmp_path / "none")).count() == 0
     assert warc.ranges([("a", 0, 5), ("a", 5, 5), ("a", 10**6, 5), ("b", 10**6 + 5, 5)]) == [
         ("a", 0, 10, [(0, 5), (5, 5)]), ("a", 10**6, 10**6 + 5, [(10**6, 5)]), ("b", 10**6 + 5, 10**6 + 10, [(10**6 + 5, 5)])]
+
+
+def test_pages_that_share_an_id_keep_their_own_payload(spark, tmp_path):
+    pages = [(1, "u", "first"), (2, "u", "first"), (2, "u", "held by no other page"), (2, "u", "first"), (3, "u", "first"), (3, "u", "second")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    out = warc.read(warc.write(df, str(tmp_path / "crawl")), str(tmp_path / "crawl"), html=True).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.html or "") for r in out) == [
+        (1, 0, "first"), (2, 0, "held by no other page"), (2, 1, ""), (2, 1, ""), (3, 0, "second"), (3, 1, "")]
