@@ -32,9 +32,10 @@ WITH RECURSIVE walk (part, filter_order, applied, steps) AS (
          'unique_fails', aggregate(cells, 0L, (n, c) -> n + if(c.mask = bit, c.rows, 0L)),
          'good_lost', aggregate(cells, 0L, (n, c) -> n + if(c.mask & (applied | bit) = bit, c.good, 0L)),
          'toxic_lost', aggregate(cells, 0L, (n, c) -> n + if(c.mask & (applied | bit) = bit, c.toxic, 0L))))
-  FROM walk JOIN {filters} ON applied & bit = 0 JOIN {cells} AS counted ON counted.part = walk.part
+  FROM (SELECT *, shiftleft(1, at) AS bit FROM walk LATERAL VIEW posexplode(split({letters}, '')) AS at, letter) AS walk
+       JOIN {cells} AS counted ON counted.part = walk.part AND applied & bit = 0
 )
-SELECT part, filter_order, steps FROM walk WHERE length(filter_order) = {last}
+SELECT part, filter_order, steps FROM walk WHERE length(filter_order) = length({letters})
 """
 
 
@@ -77,26 +78,25 @@ def audit(docs: DataFrame, labels: DataFrame, failures: dict[str, Column], copie
         .groupBy("part", (F.col("mask") + F.when(is_first, 0).otherwise(1 << len(failures))).alias("mask")) \
         .agg(F.count("*").alias("rows"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")) \
         .groupBy("part").agg(F.collect_list(F.struct("mask", "rows", "good", "toxic")).alias("cells")).checkpoint()
-    filters = docs.sparkSession.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    orders = enumerate_orders(cells, filters, len(letters))
+    orders = enumerate_orders(cells, "".join(letters))
     removals = F.expr("sum(removed) OVER (PARTITION BY part, filter)")
     return orders.select("part", "filter_order", F.inline("steps")).withColumn("shapley", removals)
 
 
-def enumerate_orders(cells: DataFrame, filters: DataFrame, last: int) -> DataFrame:
-    """Every order of the filters with its steps, for each part in ``cells``.
+def enumerate_orders(cells: DataFrame, letters: str) -> DataFrame:
+    """Every order of the filters with its steps, for each part in ``cells``. A filter's letter stands at its bit.
 
     Spark stops a recursive query at a number of rows that the session sets. The rows needed here are
     known, so the limit is raised to them while the query runs.
     """
     spark = cells.sparkSession
     sequences, ways = 1, 1
-    for left in range(last, 0, -1):
+    for left in range(len(letters), 0, -1):
         ways *= left
         sequences += ways
     before = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, max(int(before), cells.count() * sequences + 1) if int(before) >= 0 else before)
     try:
-        return spark.sql(ORDERS_SQL, cells=cells, filters=filters, last=last).checkpoint()
+        return spark.sql(ORDERS_SQL, cells=cells, letters=letters).checkpoint()
     finally:
         spark.conf.set(ROW_LIMIT, before)

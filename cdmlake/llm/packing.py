@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdmlake.llm.rows import quoted, unused
+
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 # Lengths up to this are told apart exactly, longer ones to one part in it.
@@ -77,13 +79,14 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS,
         upper = F.when(F.col("n_tokens") <= bound, bound).otherwise(upper)
     # Rows are numbered in runs, spread by id, and each run starts where the ones before it end.
     placed = sized.withColumn("padded_length", upper.cast("long"))
+    run, before, place = (unused(name, placed) for name in ("run", "before", "place"))
     runs = max(1, docs.count() // RUN_ROWS)
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(runs)).cast("int"))
-    starts = placed.groupBy("padded_length", "run").agg(F.count("*").alias("rows")).select(
-        "padded_length", "run", (F.sum("rows").over(Window.partitionBy("padded_length").orderBy("run")) - F.col("rows")).alias("before"))
-    numbered = placed.withColumn("place", F.row_number().over(Window.partitionBy("padded_length", "run").orderBy("doc_id")) - 1)
+    placed = placed.withColumn(run, F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(runs)).cast("int"))
+    starts = placed.groupBy("padded_length", run).agg(F.count("*").alias("rows")).select(
+        "padded_length", run, (F.sum("rows").over(Window.partitionBy("padded_length").orderBy(run)) - F.col("rows")).alias(before))
+    numbered = placed.withColumn(place, F.row_number().over(Window.partitionBy("padded_length", run).orderBy("doc_id")) - 1)
     per_batch = F.greatest(F.floor(F.lit(budget) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    place = F.col("place") + F.col("before")
-    return numbered.join(starts, ["padded_length", "run"]).select(
-        *[c for c in docs.columns if c not in ("n_tokens", "padded_length", "batch", "slot")],
-        "n_tokens", "padded_length", F.floor(place / per_batch).alias("batch"), (place % per_batch).cast("int").alias("slot"))
+    at = F.col(place) + F.col(before)
+    return numbered.join(starts, ["padded_length", run]).select(
+        *[quoted(c) for c in docs.columns if c not in ("n_tokens", "padded_length", "batch", "slot")],
+        "n_tokens", "padded_length", F.floor(at / per_batch).alias("batch"), (at % per_batch).cast("int").alias("slot"))

@@ -115,7 +115,7 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 7, target_rows: int
     if not good:
         return add_columns(docs, [], "log_weight double, kept boolean", lambda: lambda: (0.0, True))
     weighed = weigh(docs, sample.where("label = 1"))
-    keyed = weighed.withColumn("sampling_key", F.col("log_weight") + gumbel(F.col("doc_id"), seed))
-    keys = keyed.select("sampling_key").checkpoint()
+    key = F.col("log_weight") + gumbel(F.col("doc_id"), seed)
+    keys = weighed.select(key.alias("sampling_key")).checkpoint()
     threshold = kth_largest(keys, "sampling_key", round(keys.count() * good / seen))
-    return keyed.withColumn("kept", F.col("sampling_key") >= F.lit(threshold)).drop("sampling_key")
+    return weighed.withColumn("kept", key >= F.lit(threshold))

@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def add_columns(df: DataFrame, inputs: list[str], added: str, start: Callable[[], Callable],
                 whole_batches: bool = False) -> DataFrame:
     """Append the columns ``added`` (a DDL string), computed row by row from ``inputs``.
