@@ -50,13 +50,15 @@ class PartedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, touched: list[int]) -> None:
-        """Commit a new version in which the ``touched`` parts hold ``rows``; every one of them must get some.
+    def replace(self, rows: DataFrame, touched: list[int], emptied: list[int] = ()) -> None:
+        """Commit a new version in which the ``touched`` parts hold ``rows`` and the ``emptied`` ones nothing.
 
-        ``rows`` has the part column beside the table's own.
+        Every touched part must get some rows. ``rows`` has the part column beside the table's own.
         """
         version = self.version() + 1
         path = f"{self.root}/data/version-{version:012d}-{uuid.uuid4().hex}"
-        rows.repartition(self.part).write.partitionBy(self.part).mode("errorifexists").parquet(path)
-        parts = self.parts() | {part: f"{path}/{self.part}={part}" for part in touched}
+        if touched:
+            rows.repartition(self.part).write.partitionBy(self.part).mode("errorifexists").parquet(path)
+        parts = {part: folder for part, folder in self.parts().items() if part not in emptied}
+        parts |= {part: f"{path}/{self.part}={part}" for part in touched}
         self.markers.write(f"version-{version:012d}", {str(part): folder for part, folder in parts.items()})

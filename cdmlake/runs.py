@@ -17,13 +17,16 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmlake.analytics import approx, conditions, drugs, matching, models, observation, population, visits
+from cdmlake.analytics import (
+    approx, conditions, drugs, matching, models, observation, population, self_controlled, treatment, visits,
+)
 from cdmlake.functions.casts import to_date, to_int, to_timestamp
 from cdmlake.jobs import load as L
 from cdmlake.jobs.derived import conditions_from_measurements, recovered_drugs
 from cdmlake.jobs.missing_visits import assign_visits
 from cdmlake.jobs.recovery import conformed_with_extract_time, merge_latest
 from cdmlake.jobs.release import RELEASED, release
+from cdmlake.jobs.repair import repair_table, target_table
 from cdmlake.jobs.snapshot import consistent_snapshot
 from cdmlake.operators import audit as audit_ops
 from cdmlake.operators.conform import field_column, keep_valid, pad, project
@@ -195,6 +198,12 @@ def deidentified_release(spark: SparkSession, source_dir: str, secret: bytes | N
     return target.read(spark, "release")
 
 
+def repair_tables(spark: SparkSession, source_dir: str, target_root: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Compare the eight targets below ``target_root`` with what the loads return, and repair them; one row per table."""
+    found = [repair_table(target_table(spark, target_root, c), conformed_table(spark, source_dir, c.table, overrides), c) for c in LOAD_ORDER]
+    return spark.createDataFrame(found, "table_name string, rows_expected bigint, rows_found bigint, rows_missing bigint, rows_surplus bigint")
+
+
 def load_continue_on_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load location, person from a path that does not exist, and measurement.
 
@@ -412,6 +421,24 @@ def drug_condition_safety_signals(spark: SparkSession, source_dir: str) -> DataF
     return drugs.drug_condition_safety_signals(t.drug_exposure, t.condition_occurrence)
 
 
+def self_controlled_drug_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug and condition pairs with how much more often persons are diagnosed just after the drug than at other times."""
+    t = Conformed(spark, source_dir)
+    return self_controlled.self_controlled_drug_risk(t.drug_exposure, t.condition_occurrence, t.observation_period)
+
+
+def drug_persistence_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each drug, the share of new users still on it after each number of days."""
+    t = Conformed(spark, source_dir)
+    return treatment.drug_persistence_curves(t.drug_exposure, t.observation_period)
+
+
+def treatment_pathways(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders of drugs started in the year after each condition's first diagnosis."""
+    t = Conformed(spark, source_dir)
+    return treatment.treatment_pathways(t.condition_occurrence, t.drug_exposure, t.observation_period)
+
+
 def concurrent_drugs_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest number of distinct drugs in use on one day, per person."""
     return drugs.concurrent_drugs_per_person(Conformed(spark, source_dir).drug_exposure)
