@@ -21,7 +21,11 @@ RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe",
 HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "head", "object", "datalist", "audio", "video", "canvas",
           "annotation", "annotation-xml", "defs", "desc", "metadata"}
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'>][^\s>]*)))?""")
-HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+HIDING = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.I)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)(?![\w-])", re.I)
+NUMBER = re.compile(r"\s*([+-]?\d{1,9})(?!\d)")
+# Characters that a cell can widen its column to, and that a table's columns can take together; text is never cut.
+CELL_WIDTH, TABLE_WIDTH = 40, 240
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form",
@@ -68,10 +72,52 @@ class Lines:
         self.lines += lines
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows with every column as wide as its widest cell."""
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    return [line for row in rows if (line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip())]
+def number(text: str | None, default: int) -> int:
+    found = NUMBER.match(text or "")
+    return int(found[1]) if found else default
+
+
+def aligned(rows: list[list[tuple[str, int, int]]]) -> list[str]:
+    """Table rows with their columns aligned; a cell is its text and the columns and rows that it spans.
+
+    A longer text than CELL_WIDTH pushes the rest of its own row aside, not the column. Tables wider than TABLE_WIDTH
+    are not aligned, so no page grows by more than that a row.
+    """
+    plain = [line for row in rows if (line := "  ".join(text for text, _, _ in row if text))]
+    placed: list[list[tuple[int, str]]] = []
+    widths: dict[int, int] = {}
+    spanned: dict[int, int] = {}  # rows that each column is still taken for by a cell above
+    for row in rows:
+        at, cells, below = 0, [], {c: n - 1 for c, n in spanned.items() if n > 1}
+        for text, across, down in row:
+            while at in spanned:
+                at += 1
+            across = min(across, TABLE_WIDTH)
+            if at + across > TABLE_WIDTH:
+                return plain
+            if across == 1:
+                widths[at] = max(widths.get(at, 0), min(len(text), CELL_WIDTH))
+            if down > 1:
+                below |= dict.fromkeys(range(at, at + across), down - 1)
+            cells.append((at, text))
+            at += across
+        placed.append(cells)
+        spanned = below
+    starts, start = [], 0
+    for column in range(TABLE_WIDTH):
+        starts.append(start)
+        start += widths[column] + 2 if widths.get(column) else 0
+    if start > TABLE_WIDTH:
+        return plain
+    lines = []
+    for cells in placed:
+        line = ""
+        for at, text in cells:
+            if text:
+                line = (line + "  " if line else "").ljust(starts[at]) + text
+        if line:
+            lines.append(line)
+    return lines
 
 
 def named(attributes: str) -> dict[str, str]:
@@ -85,7 +131,8 @@ def named(attributes: str) -> dict[str, str]:
 def visible_text(page: str | None) -> str:
     """All text of a page that is shown, line by line."""
     out, stack, hidden, at = Lines(), [], 0, 0
-    outer: list[tuple[Lines, list[list[str]]]] = []  # what surrounds each open table, and its rows
+    outer: list[tuple[Lines, list[list[tuple[str, int, int]]]]] = []  # what surrounds each open table, and its rows
+    sight = ["visible"]  # of each open element: visible, hidden (what it holds can be visible) or folded away
     menus: list[str | None] = []  # what each open drop-down list shows
     places: dict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     page = page or ""
@@ -100,6 +147,7 @@ def visible_text(page: str | None) -> str:
         nonlocal out, hidden
         tag, hides, state = stack.pop()
         places[tag].pop()
+        sight.pop()
         hidden -= hides
         if hidden or hides:
             return
@@ -118,7 +166,7 @@ def visible_text(page: str | None) -> str:
             out.end(tag in SPACED and not nested(tag))
         if tag in ("td", "th") and outer and outer[-1][1]:
             out.end()
-            outer[-1][1][-1].append(" ".join(line.strip() for line in out.lines if line))
+            outer[-1][1][-1].append((" ".join(line.strip() for line in out.lines if line), *(state[1:] or (1, 1))))
             out = Lines()
         elif tag == "table" and outer:
             rest, (out, rows) = out, outer.pop()
@@ -131,7 +179,7 @@ def visible_text(page: str | None) -> str:
         m = TOKEN.match(page, at)
         at = m.end()
         if m[4]:
-            if not hidden:
+            if not hidden and sight[-1] == "visible":
                 if places["pre"]:
                     for i, line in enumerate(html.unescape(m[4]).split("\n")):
                         if i:
@@ -163,7 +211,13 @@ def visible_text(page: str | None) -> str:
         if attributes.endswith("/") and len(places["svg"]) + len(places["math"]) > len(places["foreignobject"]):
             continue  # only drawings and formulas have elements that end themselves
         state: list = [0]
-        hides = tag in HIDDEN or "hidden" in values or bool(HIDING.search(values.get("style", "")))
+        style = values.get("style", "")
+        hides = tag in HIDDEN or "hidden" in values or bool(HIDING.search(style)) or tag == "dialog" and "open" not in values
+        seen = sight[-1]
+        if tag == "summary" and stack and stack[-1][0] == "details":
+            seen = stack[-1][2][0]
+        if seen != "folded" and (asked := VISIBILITY.search(style)):
+            seen = "visible" if asked[1].lower() == "visible" else "hidden"
         if tag == "option" and menus:
             hides = False  # it is missing from the opened list only
         if not hidden and not hides:
@@ -178,6 +232,11 @@ def visible_text(page: str | None) -> str:
                 state = [0, True]
             elif tag in LINES:
                 out.end(tag in SPACED and not nested(tag))
+            if tag == "details":
+                state = [seen]
+                seen = seen if "open" in values else "folded"
+            elif tag == "ol":
+                state = [number(values.get("start"), 1) - 1]
             if tag == "table":
                 outer.append((out, []))
                 out = Lines()
@@ -187,18 +246,20 @@ def visible_text(page: str | None) -> str:
                 out.end()
                 outer[-1][0].put(out.lines)  # text that stood between cells
                 out = Lines()
+                state = [0, max(1, number(values.get("colspan"), 1)), max(1, number(values.get("rowspan"), 1))]
             elif tag == "tr" and outer:
                 outer[-1][1].append([])
             elif tag == "li":
                 own = stack[at_list] if (at_list := last({"ul", "ol"})) >= 0 else ("", 0, [0])
-                own[2][0] += 1
+                own[2][0] = number(values.get("value"), own[2][0] + 1)
                 out.mark = "  " * (len(places["ul"]) + len(places["ol"]) - 1) + (f"{own[2][0]}. " if own[0] == "ol" else "- ")
         places[tag].append(len(stack))
+        sight.append(seen)
         stack.append((tag, hides, state))
         hidden += hides
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}", re.I).search(page, at)
-            if not hidden:
+            if not hidden and seen == "visible":
                 out.words(html.unescape(page[at:end.start() if end else len(page)]))
             at = end.start() if end else len(page)
     while stack:

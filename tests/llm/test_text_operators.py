@@ -87,12 +87,26 @@ def test_bpe_equals_the_tokenizers_library(spark):
     ("<select multiple><option>a<option>b</select>", "a\nb"),
     ("<!-- x", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"),
     ("<div hidden>" + "<font>n" * 600 + "</div>v", "v"), ("<ul><li>a" + "<font>" * 600 + "<li>b</ul>", "- a\n- b"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>long title<td>f</table>", "a  b  c\n   d  e\nlong title  f"),
+    ("<table><tr><td>a<td>b<tr><td colspan=2><td>c<tr><td>dd<td>e<td>f</table>", "a   b\n       c\ndd  e  f"),
+    ("<ol start=3><li>a<li value=7>b<li>c</ol>", "3. a\n7. b\n8. c"),
+    ("<div style='visibility:hidden'>n<b style='visibility: visible'>v<i>w</i></b>n</div>x", "vw\nx"),
+    ("<details><summary>a</summary>n<details open><summary>n</summary>n</details></details><details open>b</details>", "a\nb"),
+    ("<dialog>n</dialog><dialog open>v</dialog>", "v"),
     ("<pre><code><b><i><u>if</u> <s>x</s>:\n\n    <u>y</u>\n  z</i></b></code></pre>", "if x:\n\n    y\n  z"),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+def test_layout_adds_little_to_a_page():
+    wide = "<table>" + "<tr><td>a<td>b" * 2000 + "<tr><td>" + "w" * 50_000 + "<td>c</table>"
+    text = html_text.visible_text(wide)
+    assert len(text) < 2 * len(wide) and text.endswith("w" * 50_000 + "  c")
+    spans = "<table>" + "<td>x" * 1000 + "<tr><td colspan=999 rowspan=60000>a<td>b" * 2000 + "</table>"
+    assert len(html_text.visible_text(spans)) < len(spans)
+
+
 def test_toxicity_reads_clauses():
     parts = toxicity.lexicon([])
     read = lambda text: toxicity.readings(text, *parts)
