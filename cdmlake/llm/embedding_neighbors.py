@@ -2,8 +2,10 @@
 
 In each pass all vectors are sorted by a string of random hyperplane bits of their
 own, and each is compared with a bounded window of neighbours. Verified neighbours are
-united over all passes. Passes grow with the logarithm of the table, so that a pair at
-the threshold meets in a window with a given chance at any size.
+united over all passes. The string starts with the nearest of a few vectors drawn for the pass, and
+the hyperplanes go through the centre of what lies around it. A crowded region is thus cut as
+finely as any other. How many passes it takes until a pair at the threshold has met in a
+window is estimated from how crowded a bounded sample is.
 
 Windows only have to connect a group, not to list its pairs: the links of each vector
 are counted afterwards inside its group, block against block. Blocks hold vectors at
@@ -21,12 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdmlake.llm.rows import add_columns
+from cdmlake.llm.rows import SLICE_ROWS, add_columns
 from cdmlake.operators.components import connected_components
 
-BITS = 48  # in a sort key
+BITS = 44  # in a sort key, after the cell
+CELLS = 16  # that a pass starts from
 WINDOW = 256  # neighbours on each side that every vector is compared with
 CHANCE = 0.99  # that a pair at the threshold meets in some pass
+SAMPLE = 8192  # vectors that regions and passes are fitted on
+TRIALS = 200  # of these that passes are estimated from
+# Where unlinked vectors lie almost as close as linked ones, even this many passes can miss pairs.
+MAX_PASSES = 200
 RINGS = 64  # angles to a group's first vector that are told apart
 BLOCK = 1024  # vectors in a block, about
 
@@ -46,37 +53,92 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return add_columns(vectors.select("vec_id", "embedding"), ["embedding"], "unit array<double>", lambda: row).drop("embedding")
 
 
-def passes(rows: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold has met with CHANCE.
+class Regions:
+    """What the passes sort by: for each, vectors drawn from the sample, the centre of those nearest to each, and hyperplanes."""
 
-    Two vectors share a hyperplane's side with chance 1 - angle / pi, and they meet once
-    they share the leading bits that tell a window from the whole table.
+    def __init__(self, sample: np.ndarray, seed: int):
+        self.sample, self.seed = sample, seed
+        self.cells: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def draw(self, number: int) -> None:
+        """Have at least ``number`` passes."""
+        for k in range(len(self.cells), number):
+            drawn = self.sample[np.random.default_rng([self.seed, k]).permutation(len(self.sample))[:CELLS]]
+            nearest = (self.sample @ drawn.T).argmax(axis=1)
+            self.cells.append((drawn, np.array([self.sample[nearest == i].mean(axis=0) if (nearest == i).any() else v for i, v in enumerate(drawn)])))
+
+    def place(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector in pass ``k``, and the vector as seen from the cell's centre."""
+        drawn, centres = self.cells[k]
+        cell = (vectors @ drawn.T).argmax(axis=1)
+        return cell, vectors - centres[cell]
+
+    def codes(self, vectors: np.ndarray, k: int) -> np.ndarray:
+        cell, seen = self.place(vectors, k)
+        planes = np.random.default_rng([self.seed, k, BITS]).standard_normal((vectors.shape[1], BITS))
+        return (cell.astype(np.int64) << BITS) + (seen @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+
+
+def same_side(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Chance that a random hyperplane leaves both vectors on one side, for all rows of ``a`` and ``b``."""
+    lengths = np.linalg.norm(a, axis=-1) * np.linalg.norm(b, axis=-1)
+    return 1 - np.arccos(np.clip((a * b).sum(axis=-1) / np.maximum(lengths, 1e-12), -1, 1)) / math.pi
+
+
+def passes(regions: Regions, rows: int, threshold: float) -> int:
+    """Passes after which a pair at the threshold has met with CHANCE, also in the most crowded tenth of the table.
+
+    Each trial vector gets a partner at the threshold, in any direction. They meet once they share a cell and as many
+    bits as tell a window from the vectors around.
     """
-    side = 1 - math.acos(threshold) / math.pi
-    meet = side ** max(0.0, math.log2(max(rows, 2) / WINDOW))
-    return max(4, math.ceil(math.log(1 - CHANCE) / math.log(1 - min(meet, 0.999))))
+    sample, rng = regions.sample, np.random.default_rng(regions.seed)
+    trial = sample[rng.permutation(len(sample))[:TRIALS]]
+    met = np.zeros(len(trial))
+    regions.draw(4)
+    for k in range(4):
+        cell, seen = regions.place(sample, k)
+        own_cell, own = regions.place(trial, k)
+        for i, vector in enumerate(trial):
+            others = (cell == own_cell[i]) & (sample @ vector < threshold)
+            if not others.any():
+                met[i] += 1
+                continue
+            side = same_side(own[i], seen[others])
+            around = [rows / len(sample) * (side ** bits).sum() for bits in range(BITS + 1)]
+            bits = next((n for n, crowd in enumerate(around) if crowd <= WINDOW), BITS)
+            towards = rng.standard_normal(len(vector))
+            towards -= (towards @ vector) * vector
+            partner = threshold * vector + math.sqrt(1 - threshold ** 2) * towards / max(np.linalg.norm(towards), 1e-12)
+            its_cell, its = regions.place(partner[None], k)
+            met[i] += (its_cell[0] == own_cell[i]) * same_side(own[i], its[0]) ** bits
+    meet = float(np.quantile(met / 4, 0.1)) if len(trial) else 1.0
+    return min(MAX_PASSES, max(4, math.ceil(math.log(1 - CHANCE) / math.log(1 - min(max(meet, 1e-9), 0.999)))))
 
 
 def window_links(units: DataFrame, rows: int, threshold: float, seed: int) -> DataFrame:
     """Links (src, dst) that connect what the windows of all passes found alike."""
-    rounds = passes(rows, threshold)
+    width = units.agg(F.max(F.size("unit"))).first()[0] or 1
+    drawn = units.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(SAMPLE).select("unit").collect()
+    sample = np.zeros((len(drawn), width))
+    for i, row in enumerate(drawn):
+        sample[i, :len(row.unit)] = row.unit
+    regions = Regions(sample, seed)
+    rounds = passes(regions, rows, threshold)
+    regions.draw(rounds)
+    regions.sample = sample[:0]  # tasks need only what was drawn from it
+    shared = units.sparkSession.sparkContext.broadcast((seed, regions.cells))
 
     def keys(batches):
-        planes: dict[int, np.ndarray] = {}
-        powers = 1 << np.arange(BITS, dtype=np.int64)[::-1]
+        own_regions = Regions(np.zeros((0, width)), shared.value[0])
+        own_regions.cells = shared.value[1]
         for batch in batches:
-            ids, lists = batch.column(0), batch.column(1)
-            by_size: dict[int, list[int]] = {}
-            for i, size in enumerate(lists.value_lengths().to_pylist()):
-                by_size.setdefault(size, []).append(i)
-            for size, at in by_size.items():
-                if size not in planes:
-                    planes[size] = np.random.default_rng(seed).standard_normal((size, rounds * BITS))
-                own = lists.take(pa.array(at))
-                bits = (own.flatten().to_numpy().reshape(-1, size) @ planes[size] > 0).reshape(len(at), rounds, BITS)
-                codes = bits @ powers
+            for part in (batch.slice(i, SLICE_ROWS) for i in range(0, batch.num_rows, SLICE_ROWS)):
+                ids, lists = part.column(0), part.column(1)
+                sizes = lists.value_lengths().to_numpy()
+                vectors = np.zeros((len(ids), width))
+                vectors[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
                 for k in range(rounds):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), k, np.int32)), pa.array(codes[:, k]), ids.take(pa.array(at)), own],
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), k, np.int32)), pa.array(own_regions.codes(vectors, k)), ids, lists],
                                                      ["pass", "code", "vec_id", "unit"])
 
     def compare(batches):

@@ -75,6 +75,20 @@ def test_near_duplicate_vectors_equal_comparing_all_pairs(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(9001, 9006))
 
 
+def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_neighbors, "WINDOW", 16)
+    rng = np.random.default_rng(15)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    crowd = unit(unit(rng.standard_normal(32)) * 0.7 ** 0.5 + unit(rng.standard_normal((1500, 32))) * 0.3 ** 0.5)
+    base = np.concatenate([crowd, unit(rng.standard_normal((1500, 32)))])
+    partner = unit(base + 0.4 * unit(rng.standard_normal((3000, 32))))
+    linked = (base * partner).sum(axis=1) >= 0.9
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate([*base, *partner])]
+    out = {r.vec_id: r.component_id for r in embedding_neighbors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    found = np.array([out[i] == out[i + 3000] for i in range(3000)])
+    assert found[:1500][linked[:1500]].mean() >= 0.99 and found[1500:][linked[1500:]].mean() >= 0.99
+
+
 def test_boundaries_have_the_least_padding():
     rng = random.Random(8)
     lengths = sorted(rng.choices(range(1, 30), k=60))
