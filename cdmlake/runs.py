@@ -136,9 +136,9 @@ def load_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_one(spark, source_dir, "measurement")
 
 
-def load_all_tables(spark: SparkSession, source_dir: str, overrides: dict[str, str] | None = None) -> DataFrame:
-    """Run the eight loads, parents first, into one target; one audit row per table."""
-    target = sinks.FolderTarget(new_run_dir(spark, "load-all"))
+def load_all_tables(spark: SparkSession, source_dir: str, overrides: dict[str, str] | None = None, target=None) -> DataFrame:
+    """Append all eight tables to ``target``, by default a new one, parents first; one audit row per table."""
+    target = target or sinks.FolderTarget(new_run_dir(spark, "load-all"))
     audit = L.load_tables(spark, L.ordered_sources(paths_for(source_dir, overrides)), target)
     return audit.select("table_name", "status", "rows_read", "rows_kept", "rows_dropped")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmlake import runs
+from cdmlake.sources.sinks import FolderTarget
 from cdmlake.jobs.conformed_sql import CONFORMED_SQL
 from cdmlake.plans.tables import LOAD_ORDER
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -57,3 +58,10 @@ def test_required_columns_never_null_and_widths_hold(spark):
     out = runs.load_one(spark, src, "location")
     bad = out.where(F.col("location_id").isNull() | (F.length("state") > 2) | (F.length("county") > 20)).count()
     assert bad == 0
+
+
+def test_loading_all_tables_twice_appends_them_twice(spark, tmp_path):
+    target = FolderTarget(str(tmp_path))
+    for times in (1, 2):
+        for r in runs.load_all_tables(spark, data_dir("odd"), target=target).collect():
+            assert target.read(spark, r.table_name).count() == times * r.rows_kept
