@@ -10,7 +10,7 @@ skipped, or - if it never committed - is written again to a new attempt.
 * :func:`stream_load_measurement` - conform each batch and append the kept
   rows, with a per-batch audit.
 * :func:`stream_measurement_versions` - per measurement id, rows, distinct
-  versions and first/last extract time, kept in Spark's state store.
+  versions and first/last extract time, from a table of versions kept across batches.
 * :func:`stream_daily_measurement_counts` - rows and distinct persons per
   (date, concept), late rows included, refreshed after every batch.
 * :func:`stream_late_rows_watermark` - daily counts that stop waiting for
@@ -54,12 +54,20 @@ class BatchLedger:
     def markers(self) -> DataFrame:
         return self._markers.read()
 
-    def paths(self) -> list[str]:
-        return [r["path"] for r in self.markers().where(F.col("path").isNotNull())
-                .orderBy("batch_id").select("path").collect()]
+    def newest(self) -> int:
+        """The last committed batch; -1 before the first."""
+        last = self.markers().agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        paths = self.paths()
+    def paths(self, only: list[int] | None = None) -> list[str]:
+        markers = self.markers().where(F.col("path").isNotNull())
+        if only is not None:
+            markers = markers.where(F.col("batch_id").isin(only))
+        return [r["path"] for r in markers.orderBy("batch_id").select("path").collect()]
+
+    def read(self, schema: T.StructType | str, only: list[int] | None = None) -> DataFrame:
+        """The rows of all committed batches, or of some."""
+        paths = self.paths(only)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -113,40 +121,57 @@ def batch_audits(spark: SparkSession, target_root: str) -> DataFrame:
         "batch_id", "rows_read", "rows_kept", (F.col("rows_read") - F.col("rows_kept")).alias("rows_dropped"))
 
 
-VERSIONS_SCHEMA = ("measurement_id int, rows bigint, versions bigint, "
-                   "first_extracted_at timestamp, last_extracted_at timestamp")
+MERGED_FOLDERS = 8  # of versions, that become one
+
+
+def batches_merged(batch_id: int) -> int:
+    """How many batches, this one last, the versions written with it cover: 1, every 8th time 8, every 64th 64, and so on."""
+    covered = 1
+    while (batch_id + 1) % (covered * MERGED_FOLDERS) == 0:
+        covered *= MERGED_FOLDERS
+    return covered
+
+
+def covering(first: int, last: int) -> list[int]:
+    """The batches whose folders together hold the versions of batches ``first`` to ``last``."""
+    found = []
+    while last >= first:
+        found.append(last)
+        last -= batches_merged(last)
+    return found
 
 
 def stream_measurement_versions(spark: SparkSession, folder: str, schema: T.StructType, target_root: str,
                                 checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Per measurement id: rows, distinct versions and first/last extract time over a stream.
 
-    The per-id state lives in Spark's state store (a streaming aggregation in
-    update mode); a version set per id holds only that id's distinct rows.
-    Each batch writes the ids it changed; the result keeps each id's latest row.
+    The state of an id is its distinct versions, each with its number of rows. It is kept in
+    files, so it need not fit in memory. A batch writes the versions that it brings; every eighth
+    also merges the folders before it, so few are read however many batches there were, and
+    a version is rewritten only a few times.
     """
     ledger = BatchLedger(spark, target_root)
-    rows = conformed_with_extract_time(measurement_stream(spark, folder, schema, files_per_batch))
-    per_id = rows.groupBy("measurement_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct(*rows.columns)).alias("version_set"),
-        F.min("extracted_at").alias("first_extracted_at"),
-        F.max("extracted_at").alias("last_extracted_at"))
+    check_source(spark.createDataFrame([], schema), MEASUREMENT)
+    columns = [*MEASUREMENT.columns, "extracted_at"]
+    state = T.StructType([*MEASUREMENT.output_schema(), T.StructField("extracted_at", T.TimestampType()), T.StructField("n", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
             return
+        versions = conformed_with_extract_time(batch).withColumn("n", F.lit(1).cast("long"))
+        earlier = covering(batch_id - batches_merged(batch_id) + 1, batch_id - 1)
+        if earlier:
+            versions = versions.unionByName(ledger.read(state, earlier))
         attempt = ledger.new_attempt(batch_id)
-        batch.select("measurement_id", "rows", F.size("version_set").cast("bigint").alias("versions"),
-                     "first_extracted_at", "last_extracted_at", F.lit(batch_id).alias("batch_id")) \
-            .write.mode("errorifexists").parquet(attempt)
+        versions.groupBy(*columns).agg(F.sum("n").alias("n")).write.mode("errorifexists").parquet(attempt)
         ledger.commit(batch_id, attempt)
 
-    _run(per_id.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    updates = ledger.read(VERSIONS_SCHEMA + ", batch_id long")
-    latest = updates.groupBy("measurement_id").agg(
-        F.max_by(F.struct("rows", "versions", "first_extracted_at", "last_extracted_at"), "batch_id").alias("v"))
-    return latest.select("measurement_id", "v.rows", "v.versions", "v.first_extracted_at", "v.last_extracted_at")
+    _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch), checkpoint)
+    # Dealt by id once, the rows serve both groupings.
+    return ledger.read(state, covering(0, ledger.newest())).repartition("measurement_id") \
+        .groupBy(*columns).agg(F.sum("n").alias("n")) \
+        .groupBy("measurement_id").agg(F.sum("n").alias("rows"), F.count("*").alias("versions"),
+                                       F.min("extracted_at").alias("first_extracted_at"), F.max("extracted_at").alias("last_extracted_at"))
 
 
 PER_PERSON_SCHEMA = "measurement_date date, measurement_concept_id int, person_id int, n bigint"

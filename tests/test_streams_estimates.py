@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from collections import Counter
 from itertools import combinations
@@ -64,6 +65,20 @@ def test_stream_versions_match_a_batch_computation(spark):
     assert rows_of(out) == rows_of(expected)
 
 
+def test_stream_versions_merge_the_folders_of_many_batches(spark):
+    src, folder, tagged = _arrivals(spark, "odd", files=10)
+    root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    for ks in (range(1, 6), range(6, 11)):
+        _deliver(tagged, folder, ks)
+        out = S.stream_measurement_versions(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
+    # Ten batches, the first eight of them merged, and no aggregation state held in memory.
+    assert S.covering(0, S.BatchLedger(spark, f"{root}/t").newest()) == [9, 8, 7]
+    assert not os.path.exists(f"{root}/c/state")
+    rows = S.conformed_with_extract_time(src)
+    assert rows_of(out) == rows_of(rows.groupBy("measurement_id").agg(
+        F.count("*").alias("rows"), F.count_distinct(F.struct(*rows.columns)).alias("versions"), F.min("extracted_at"), F.max("extracted_at")))
+
+
 def test_stream_daily_counts_match_a_batch_computation(spark):
     src, folder, tagged = _arrivals(spark, "sf0.001", files=3)
     _deliver(tagged, folder, [3, 1, 2])
