@@ -196,14 +196,14 @@ def stream_daily_measurement_counts(spark: SparkSession, folder: str, schema: T.
         # Batches are numbered from 0 and commit one version each, so a repeated batch finds its version there.
         kept = flag_kept(batch, MEASUREMENT).where(F.col(KEPT))
         new = kept.groupBy(*keys, "person_id").agg(F.count("*").alias("n")).withColumn("month", month)
+        if counts.version() > batch_id:
+            return
+        touched = [r[0] for r in kept.select(month).distinct().collect()]  # bounded by the calendar
         if per_person.version() <= batch_id:
-            touched = [r[0] for r in kept.select(month).distinct().collect()]  # bounded by the calendar
             merged = per_person.read(touched).unionByName(new.drop("month")).groupBy(*keys, "person_id").agg(F.sum("n").alias("n"))
             per_person.replace(merged.withColumn("month", month), touched)
-        if counts.version() <= batch_id:
-            touched = [r[0] for r in kept.select(month).distinct().collect()]
-            daily = per_person.read(touched).groupBy(*keys).agg(F.sum("n").alias("rows"), F.count("*").alias("persons"))
-            counts.replace(daily.withColumn("month", month), touched)
+        daily = per_person.read(touched).groupBy(*keys).agg(F.sum("n").alias("rows"), F.count("*").alias("persons"))
+        counts.replace(daily.withColumn("month", month), touched)
 
     _run(measurement_stream(spark, folder, schema, files_per_batch).writeStream.foreachBatch(write_batch), checkpoint)
     return counts.read()
