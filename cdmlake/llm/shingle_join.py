@@ -37,8 +37,9 @@ BROADCAST_KEYS = 2_000_000
 SIZE_STEP = 1.5  # from one size class to the next
 FEW_FRAGMENTS = 16  # below this many, the order is cut in RECUTS ways, as some fragments may be empty
 RECUTS = 4
-COMMON_SAMPLE = 5_000  # documents among which common shingles are looked for
-COMMON = 3  # of them have a shingle that counts as common
+COMMON_SHARE = 2_000  # a shingle is common if one in so many documents has it,
+LEAST_COMMON = 3  # and at least so many do
+MOST_HELD = 4_000_000  # shingles of neighbouring texts that a task counts together
 BLOCK = 1024  # members of a group in a block, about
 
 
@@ -128,35 +129,51 @@ def signatures(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.
     return np.concatenate(found)
 
 
-def common_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
-    """Sorted shingles that COMMON of at most COMMON_SAMPLE documents have.
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that two or more of the sets have, and how many have each."""
+    found, n = np.unique(np.concatenate(sets), return_counts=True)
+    return found[n > 1].view(np.int64), n[n > 1]
 
-    They only make the search cheaper; which ones are found never changes its result.
+
+def keyed_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Add n_shingles, set_key and parities; the last two are null for an empty set.
+
+    One row for each run of neighbouring documents also has ``recurring``, the shingles that
+    several different sets of the run have, and ``sharing``, how many have each.
     """
-    def run(batches):
+    def start():
         hashes = WordHashes()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text, shingle, hashes).view(np.int64))], ["shingle"])
 
-    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(COMMON_SAMPLE)
-    found = docs.join(F.broadcast(drawn), "doc_id", "left_semi").select("text").mapInArrow(run, "shingle long") \
-        .groupBy("shingle").count().where(F.col("count") >= COMMON).select("shingle").toArrow()
-    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+        def rows(texts):
+            found, run, held = [], {}, 0
+            for i, text in enumerate(texts, 1):
+                own = shingle_set(text, shingle, hashes)
+                key = set_key(own) if len(own) else None
+                if len(own) and key not in run:
+                    run[key] = own
+                    held += len(own)
+                counted = (None, None)
+                if run and (i == len(texts) or held > MOST_HELD):
+                    counted, run, held = repeated(list(run.values())), {}, 0
+                found.append((len(own), key, parities(own) if len(own) else None, *counted))
+            return found
 
+        return rows
 
-def keyed_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Add n_shingles, set_key and parities; the last two are null for an empty set."""
-    def start():
-        hashes = WordHashes()
+    return add_columns(docs, ["text"], "n_shingles long, set_key long, parities array<long>, recurring array<long>, sharing array<long>",
+                       start, whole_batches=True)
 
-        def row(text):
-            own = shingle_set(text, shingle, hashes)
-            return (len(own), set_key(own), parities(own)) if len(own) else (0, None, None)
 
-        return row
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """Sorted shingles that many documents have, counted over all of ``sets``, the rows of keyed_sets.
 
-    return add_columns(docs, ["text"], "n_shingles long, set_key long, parities array<long>", start)
+    A count leaves out at most one document for each run of neighbours, and exact copies within it. The common
+    shingles only make the search cheaper; which ones are found never changes its result.
+    """
+    enough = max(LEAST_COMMON, sets.count() // COMMON_SHARE)
+    found = sets.where("recurring is not null").select(F.inline(F.arrays_zip("recurring", "sharing"))) \
+        .groupBy("recurring").agg(F.sum("sharing").alias("n")).where(F.col("n") >= enough).select("recurring").toArrow()
+    return np.sort(found["recurring"].to_numpy().view(np.uint64))
 
 
 def picked(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -165,9 +182,9 @@ def picked(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if few else keys, column, "left_semi")
 
 
-def equal_fragments(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
+def equal_fragments(docs: DataFrame, shingle: int, similarity: int, common_ones: np.ndarray) -> DataFrame:
     """Pairs of signature and set_key of all signatures that two or more different sets have."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, shingle))
+    common = docs.sparkSession.sparkContext.broadcast(common_ones)
 
     def run(batches):
         seen, hashes = set(), WordHashes()
@@ -304,10 +321,11 @@ def grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     sets = keyed_sets(docs, shingle).drop("text").checkpoint()
+    common, sets = common_shingles(sets), sets.drop("recurring", "sharing")
     own = F.struct("doc_id", "text_key")
     classes = sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min(own).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("parities").alias("parities"))
-    groups = equal_fragments(docs.where("doc_id is not null"), shingle, similarity).checkpoint()
+    groups = equal_fragments(docs.where("doc_id is not null"), shingle, similarity, common).checkpoint()
     classes = classes.join(groups.select("set_key").distinct(), "set_key").checkpoint()
     fragments = fragments_of(picked(docs, classes.select("least.doc_id").distinct(), "doc_id"), shingle).checkpoint()
     # The smallest set of each group leads, and all others are compared with it.

@@ -60,6 +60,14 @@ def test_shingle_join_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert shingle_join.components(df.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    # 200 made-up passages, each in 30 of 19,980 documents.
+    texts = [f"p{i % 666} is a passage" if i % 666 < 200 else f"document {i} stands alone" for i in range(19_980)]
+    df = spark.createDataFrame([(i, f"{t} own{i}") for i, t in enumerate(texts)], "doc_id long, text string")
+    wanted = [shingle_join.shingle_set(f"p{i} is a passage", 4, shingle_join.WordHashes())[0] for i in range(200)]
+    assert sorted(wanted) == shingle_join.common_shingles(shingle_join.keyed_sets(df, 4)).tolist()
+
+
 def test_near_duplicate_vectors_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(7)
     vectors = [v for _ in range(150) for base in [rng.standard_normal(16)] for v in [base, *(base + 0.15 * rng.standard_normal((2, 16)))]]
