@@ -66,17 +66,22 @@ def test_stream_versions_match_a_batch_computation(spark):
 
 
 def test_stream_versions_merge_the_folders_of_many_batches(spark):
-    src, folder, tagged = _arrivals(spark, "odd", files=10)
+    # Made-up rows: ten files, each with the same ids, of which some repeat a version and some bring a new one.
     root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
-    for ks in (range(1, 6), range(6, 11)):
-        _deliver(tagged, folder, ks)
-        out = S.stream_measurement_versions(spark, folder, src.schema, f"{root}/t", f"{root}/c", files_per_batch=1)
-    # Ten batches, the first eight of them merged, and no aggregation state held in memory.
+    src = spark.range(200).selectExpr(
+        "id % 20 measurement_id", "id % 3 + 1 person_id", "5 measurement_concept_id", "date'2020-01-01' measurement_date",
+        "7 measurement_type_concept_id", "if(id % 4 = 0, null, 1) value_as_concept_id", "cast(null as long) visit_occurrence_id",
+        "timestamp'2020-02-01' + make_interval(0, 0, 0, int(id % 7)) extracted_at", "id div 20 _k")
+    for ks in (range(5), range(5, 10)):
+        _deliver(src, f"{root}/incoming", ks)
+        out = S.stream_measurement_versions(spark, f"{root}/incoming", src.drop("_k").schema, f"{root}/t", f"{root}/c", files_per_batch=1)
+    # The first eight of the ten batches are merged, and no aggregation state is held in memory.
     assert S.covering(0, S.BatchLedger(spark, f"{root}/t").newest()) == [9, 8, 7]
     assert not os.path.exists(f"{root}/c/state")
-    rows = S.conformed_with_extract_time(src)
+    rows = S.conformed_with_extract_time(src.drop("_k"))
     assert rows_of(out) == rows_of(rows.groupBy("measurement_id").agg(
         F.count("*").alias("rows"), F.count_distinct(F.struct(*rows.columns)).alias("versions"), F.min("extracted_at"), F.max("extracted_at")))
+    assert out.count() == 20
 
 
 def test_stream_daily_counts_match_a_batch_computation(spark):
