@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,8 @@ from cdmlake.session import checkpoint_root
 
 PARTS = 16  # fragments in which overlaps are counted
 SKETCH_BITS = 512
-MOST_HASHES = 500_000  # of words, that a task remembers
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 # Keys up to this many are sent to the rows they pick (16 MB); more of them are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 SIZE_STEP = 1.5  # from one size class to the next
@@ -39,7 +39,8 @@ FEW_FRAGMENTS = 16  # below this many, the order is cut in RECUTS ways, as some
 RECUTS = 4
 COMMON_SHARE = 2_000  # a shingle is common if one in so many documents has it,
 LEAST_COMMON = 3  # and at least so many do
-MOST_HELD = 4_000_000  # shingles of neighbouring texts that a task counts together
+MOST_HELD = 4_000_000  # shingles that a task counts together
+ROWS_SENT = 1 << 18  # from a task to Spark at a time
 BLOCK = 1024  # members of a group in a block, about
 
 
@@ -50,14 +51,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-class WordHashes(dict):
-    """Hashes of words, kept for the next time they come up."""
+class WordHashes:
+    """Hashes of the words of a text, all at once; the tables for this are built once a task."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_HASHES:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
+    def __init__(self) -> None:
+        self.values = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
+        self.outside = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        """One hash for each word, in order: a sum over its bytes, weighted by powers of FACTOR from its start."""
+        raw = np.frombuffer(text, np.uint8)
+        gaps = np.ones(len(raw) + 2, bool)
+        gaps[1:-1] = self.outside[raw]
+        edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        power = np.full(len(raw) + 1, FACTOR)
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(self.values[raw] * np.multiply.accumulate(power)[:-1], out=sums[1:])
+        power[:] = INVERSE
+        return mixed((sums[ends] - sums[starts]) * np.multiply.accumulate(power)[starts])
 
 
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -65,15 +77,15 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
 
     A shorter text is one shingle; a null text or one without words has none.
     """
-    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
-    if not words:
-        return np.zeros(0, np.uint64)
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    ids = hashes(text.encode("utf-8", "surrogatepass").lower()) if text else np.zeros(0, np.uint64)
+    if not len(ids):
+        return ids
     size = min(size, len(ids))
     runs = np.full(len(ids) - size + 1, size, np.uint64)
     for i in range(size):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + ids[i:i + len(runs)]
-    return np.unique(mixed(runs))
+        runs = runs * FACTOR + ids[i:i + len(runs)]
+    runs = np.sort(mixed(runs))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -105,6 +117,14 @@ def size_classes(size: int, similarity: int) -> list[tuple[int, int]]:
         number, top = number + 1, int(top * SIZE_STEP) + 1
 
 
+def among(shingles: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which shingles are among the chosen ones; both are sorted."""
+    if not len(chosen):
+        return np.zeros(len(shingles), bool)
+    # A search costs far less than merging the two for each text.
+    return chosen[np.searchsorted(chosen, shingles).clip(max=len(chosen) - 1)] == shingles
+
+
 def signatures(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.ndarray:
     """A hash of each non-empty fragment's content, for each size class that the set takes part in.
 
@@ -113,8 +133,7 @@ def signatures(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.
     one way of leaving out or keeping in common.
     """
     found = [np.zeros(0, np.uint64)]
-    # Both are sorted; a search costs far less than merging the two for each text.
-    rare = shingles[common[np.searchsorted(common, shingles).clip(max=len(common) - 1)] != shingles] if len(common) else shingles
+    rare = shingles[~among(shingles, common)]
     for number, fragments in size_classes(len(shingles), similarity) if len(shingles) else []:
         few = fragments < FEW_FRAGMENTS
         enough = fragments * (2.5 if few else 1.5)
@@ -129,51 +148,73 @@ def signatures(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.
     return np.concatenate(found)
 
 
-def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that two or more of the sets have, and how many have each."""
-    found, n = np.unique(np.concatenate(sets), return_counts=True)
-    return found[n > 1].view(np.int64), n[n > 1]
-
-
 def keyed_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Add n_shingles, set_key and parities; the last two are null for an empty set.
-
-    One row for each run of neighbouring documents also has ``recurring``, the shingles that
-    several different sets of the run have, and ``sharing``, how many have each.
-    """
+    """Add n_shingles, set_key and parities; the last two are null for an empty set."""
     def start():
         hashes = WordHashes()
 
-        def rows(texts):
-            found, run, held = [], {}, 0
-            for i, text in enumerate(texts, 1):
-                own = shingle_set(text, shingle, hashes)
-                key = set_key(own) if len(own) else None
-                if len(own) and key not in run:
-                    run[key] = own
-                    held += len(own)
-                counted = (None, None)
-                if run and (i == len(texts) or held > MOST_HELD):
-                    counted, run, held = repeated(list(run.values())), {}, 0
-                found.append((len(own), key, parities(own) if len(own) else None, *counted))
-            return found
+        def row(text):
+            own = shingle_set(text, shingle, hashes)
+            return (len(own), set_key(own), parities(own)) if len(own) else (0, None, None)
+
+        return row
+
+    return add_columns(docs, ["text"], "n_shingles long, set_key long, parities array<long>", start)
+
 
-        return rows
+def counted_in_runs(docs: DataFrame, shingle: int, chosen: np.ndarray | None = None) -> DataFrame:
+    """How many documents of a run have each shingle: shingle, n. Each task counts its documents in runs.
+
+    With ``chosen``, sorted, only these are counted. Without, n is how many documents more than ``spare`` have the
+    shingle, and those that no more have are left out; spare is just below one in COMMON_SHARE of the run's
+    documents. A row without a shingle has the run's spare.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(chosen)
+
+    def count(sets):
+        keys, spare = np.concatenate(sets), 0 if wanted.value is not None else (len(sets) - 1) // COMMON_SHARE
+        sets.clear()
+        keys.sort()
+        found = keys[:max(0, len(keys) - spare)]
+        found = found[found == keys[spare:]]
+        found = found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+        n = np.searchsorted(keys, found, "right") - np.searchsorted(keys, found) - spare
+        for i in range(0, len(found), ROWS_SENT):
+            yield pa.RecordBatch.from_arrays([pa.array(found[i:i + ROWS_SENT].view(np.int64)), pa.array(n[i:i + ROWS_SENT])], ["shingle", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([spare], pa.int64())], ["shingle", "n"])
+
+    def run(batches):
+        hashes, sets, held = WordHashes(), [], 0
+        for text in (t.as_py() for batch in batches for t in batch.column(0)):
+            own = shingle_set(text, shingle, hashes)
+            sets.append(own if wanted.value is None else own[among(own, wanted.value)])
+            held += len(sets[-1])
+            if held > MOST_HELD:
+                yield from count(sets)
+                held = 0
+        if sets:
+            yield from count(sets)
 
-    return add_columns(docs, ["text"], "n_shingles long, set_key long, parities array<long>, recurring array<long>, sharing array<long>",
-                       start, whole_batches=True)
+    return docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-def common_shingles(sets: DataFrame) -> np.ndarray:
-    """Sorted shingles that many documents have, counted over all of ``sets``, the rows of keyed_sets.
+def common_shingles(docs: DataFrame, shingle: int = 4) -> np.ndarray:
+    """Sorted shingles that one in COMMON_SHARE documents has, and at least LEAST_COMMON, counted over all documents.
 
-    A count leaves out at most one document for each run of neighbours, and exact copies within it. The common
-    shingles only make the search cheaper; which ones are found never changes its result.
+    A first pass finds those that can be common: a shingle has at most the spare of each run and what
+    it has above that. A second pass counts these in every document.
     """
-    enough = max(LEAST_COMMON, sets.count() // COMMON_SHARE)
-    found = sets.where("recurring is not null").select(F.inline(F.arrays_zip("recurring", "sharing"))) \
-        .groupBy("recurring").agg(F.sum("sharing").alias("n")).where(F.col("n") >= enough).select("recurring").toArrow()
-    return np.sort(found["recurring"].to_numpy().view(np.uint64))
+    n_docs = docs.count()
+    enough = max(LEAST_COMMON, -(-n_docs // COMMON_SHARE))
+    # Small partitions are read together, as few documents say little about what is common.
+    above = counted_in_runs(docs.coalesce(max(1, n_docs // (2 * COMMON_SHARE))), shingle).checkpoint()
+    spare = above.where("shingle is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    possible = above.where(F.col("shingle").isNotNull() & (F.col("n") + spare >= enough)).select("shingle").toArrow()
+    chosen = np.sort(possible["shingle"].to_numpy().view(np.uint64))
+    if not spare or not len(chosen):
+        return chosen
+    found = counted_in_runs(docs, shingle, chosen).where(F.col("shingle").isNotNull() & (F.col("n") >= enough)).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
 
 
 def picked(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -321,7 +362,7 @@ def grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     sets = keyed_sets(docs, shingle).drop("text").checkpoint()
-    common, sets = common_shingles(sets), sets.drop("recurring", "sharing")
+    common = common_shingles(docs, shingle)
     own = F.struct("doc_id", "text_key")
     classes = sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min(own).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("parities").alias("parities"))

@@ -68,6 +68,17 @@ def test_common_shingles_are_counted_over_all_documents(spark):
     assert sorted(wanted) == shingle_join.common_shingles(shingle_join.keyed_sets(df, 4)).tolist()
 
 
+@pytest.mark.parametrize("held", [4_000_000, 1_500])
+def test_a_passage_spread_thinly_over_all_documents_is_common(spark, monkeypatch, held):
+    monkeypatch.setattr(shingle_join, "MOST_HELD", held)
+    # Made-up texts: of 16,000, one in 1,600 has the first passage, and one in 2,300 the second, which is too few.
+    kinds = {0: "a passage seen everywhere", 1: "a passage seen seldom"}
+    texts = [kinds[0] if i % 1_600 == 5 else kinds[1] if i % 2_300 == 7 else f"document {i} stands alone" for i in range(16_000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartitionByRange(8, "doc_id")
+    wanted = shingle_join.shingle_set(kinds[0], 4, shingle_join.WordHashes())
+    assert shingle_join.common_shingles(df, 4).tolist() == wanted.tolist()
+
+
 def test_near_duplicate_vectors_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(7)
     vectors = [v for _ in range(150) for base in [rng.standard_normal(16)] for v in [base, *(base + 0.15 * rng.standard_normal((2, 16)))]]
