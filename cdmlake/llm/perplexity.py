@@ -16,6 +16,7 @@ and documents that break a repetition or length rule, are not kept.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SPACE, DIGIT, PUNCTUATION, SYMBOL, OTHER = 0, 27, 28, 29, 30
 REACH = 5  # real characters in an n-gram
 POINT_BITS = 21  # of a key, for the last character; the rest is a hash of those before it
 FREQUENT = 1 << 20  # n-grams that are broadcast
+PENDING = 500_000  # n-grams that wait in a task until they are summed or sent on
+MOST_COUNTED = 2_000_000  # distinct n-grams that a task counts before it sends them on
 LEAST_CHANCE = 1e-12
 FEWEST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words
@@ -80,14 +83,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     def run(batches):
         table, total = class_table(), np.zeros(1 << (BITS * ORDER), np.int64)
         waiting, size = [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                if text:
-                    waiting.append(ngram_keys(text, table))
-                    size += len(waiting[-1])
-                    if size > 2_000_000:
-                        total += np.bincount(np.concatenate(waiting), minlength=len(total))
-                        waiting, size = [], 0
+        for text in (t.as_py() for batch in batches for t in batch.column(0)):
+            if text:
+                waiting.append(ngram_keys(text, table))
+                size += len(waiting[-1])
+                if size > PENDING:
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                    waiting, size = [], 0
         if waiting:
             total += np.bincount(np.concatenate(waiting), minlength=len(total))
         keys = np.flatnonzero(total)
@@ -137,6 +139,11 @@ def log_probability(levels: list[tuple[np.ndarray, ...]], keys: np.ndarray) -> n
     return np.log(np.maximum(chance, 1e-12))
 
 
+def log_guesses(levels: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The natural log of the chance of every packed n-gram, worked out piece by piece to save memory."""
+    return np.concatenate([log_probability(levels, keys) for keys in np.split(np.arange(1 << (BITS * ORDER), dtype=np.int64), 32)])
+
+
 def train(docs: DataFrame) -> list[tuple[np.ndarray, ...]]:
     """The model of all texts. At most 32^4 counts reach the driver."""
     counted = count_ngrams(docs).toArrow()
@@ -165,15 +172,15 @@ def count_characters(docs: DataFrame) -> DataFrame:
     """How often each n-gram of real characters occurs in all texts: key, n and before, the hash of all but its last one."""
     def run(batches):
         keys, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
-        for text in (t for batch in batches for t in [*batch.column(0).to_pylist(), None]):
+        for text in (t.as_py() for batch in batches for t in batch.column(0)):
             if text:
                 waiting.append(character_keys(text))
                 size += len(waiting[-1])
-            if size > 2_000_000:
+            if size > 2 * PENDING:
                 more = np.unique(np.concatenate(waiting), return_counts=True)
                 keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
                 waiting, size = [], 0
-                if len(keys) > 4_000_000:
+                if len(keys) > MOST_COUNTED:
                     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
                     keys, counts = keys[:0], counts[:0]
         if waiting:
@@ -209,6 +216,51 @@ def point_shares(counted: DataFrame, table: np.ndarray) -> np.ndarray:
     return shares
 
 
+def scored(batches: Iterator[pa.RecordBatch], model: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each text that ``model`` does not hold, and one row with the text's sums over all others.
+
+    A batch has text_key and text. Rows are sent on every PENDING n-grams, however long the texts are together.
+    """
+    guesses, shares, off, known, n, n_before, held = model
+    table, parts, size = class_table(), [], 0
+
+    def sent():
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
+                                          ["text_key", "key", "own", "own_before", "guess", "log_sum", "class_sum"])
+
+    for text_key, text in ((k.as_py(), t.as_py()) for batch in batches for k, t in zip(batch.column(0), batch.column(1))):
+        if not text:
+            continue
+        keys = character_keys(text)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        own = np.diff(np.append(first, len(keys)))
+        example = order[first]
+        keys = keys[example]
+        start = np.flatnonzero(np.concatenate([[True], np.diff(keys >> POINT_BITS) != 0]))
+        own_before = np.repeat(np.add.reduceat(own, start), np.diff(np.append(start, len(keys))))
+        log_classes = guesses[ngram_keys(text, table)]
+        guess = np.exp(log_classes[example]) * shares[keys & ((1 << POINT_BITS) - 1)]
+        at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+        here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+        at = at[here]
+        others, total = n[at] - own[here], n_before[at] - own_before[here]
+        taken = off[np.minimum(others, 3)]
+        left = np.minimum(held[at] - off[np.minimum(n[at], 3)] + taken, total)
+        chance = np.where(total > 0, (others - taken + left * guess[here]) / np.maximum(total, 1), guess[here])
+        rare = ~here
+        # The sum over frequent n-grams has a negative key, which no n-gram has.
+        parts.append((np.full(1 + rare.sum(), text_key), np.append(keys[rare], -1 - abs(text_key >> 1)), np.append(own[rare], own[here].sum()),
+                      np.append(own_before[rare], 0), np.append(guess[rare], 0.0), np.append(np.zeros(rare.sum()), (own[here] * np.log(np.maximum(chance, LEAST_CHANCE))).sum()),
+                      np.append(np.zeros(rare.sum()), log_classes.sum())))
+        size += len(parts[-1][0])
+        if size > PENDING:
+            yield sent()
+            parts, size = [], 0
+    if parts:
+        yield sent()
+
+
 def log_perplexities(docs: DataFrame) -> DataFrame:
     """Each distinct text that is not empty: text_key, its xxhash64, log_perplexity, and class_log_perplexity by the classes alone."""
     context = docs.sparkSession.sparkContext
@@ -218,43 +270,10 @@ def log_perplexities(docs: DataFrame) -> DataFrame:
     counted = counted.select("key", "n", F.sum("n").over(same).alias("n_before"), F.sum(discount(F.col("n"), off)).over(same).alias("held")).checkpoint()
     fewest = fewest_of_frequent(counted)
     frequent = counted.where(F.col("n") >= fewest).toArrow().sort_by("key")
-    model = context.broadcast((train(docs), point_shares(counted, class_table()), *(frequent[c].to_numpy() for c in ("key", "n", "n_before", "held"))))
+    model = context.broadcast((log_guesses(train(docs)), point_shares(counted, class_table()), off, *(frequent[c].to_numpy() for c in ("key", "n", "n_before", "held"))))
 
     def run(batches):
-        levels, shares, known, n, n_before, held = model.value
-        table = class_table()
-        log_guesses = log_probability(levels, np.arange(1 << (BITS * ORDER), dtype=np.int64))
-        guesses = np.exp(log_guesses)
-        for batch in batches:
-            parts = []
-            for text_key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if not text:
-                    continue
-                keys = character_keys(text)
-                order = np.argsort(keys)
-                first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-                own = np.diff(np.append(first, len(keys)))
-                example = order[first]
-                keys = keys[example]
-                start = np.flatnonzero(np.concatenate([[True], np.diff(keys >> POINT_BITS) != 0]))
-                own_before = np.repeat(np.add.reduceat(own, start), np.diff(np.append(start, len(keys))))
-                classes = ngram_keys(text, table)
-                guess = guesses[classes[example]] * shares[keys & ((1 << POINT_BITS) - 1)]
-                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                here = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-                at = at[here]
-                others, total = n[at] - own[here], n_before[at] - own_before[here]
-                taken = off[np.minimum(others, 3)]
-                left = np.minimum(held[at] - off[np.minimum(n[at], 3)] + taken, total)
-                chance = np.where(total > 0, (others - taken + left * guess[here]) / np.maximum(total, 1), guess[here])
-                rare = ~here
-                # The sum over frequent n-grams has a negative key, which no n-gram has.
-                parts.append((np.full(1 + rare.sum(), text_key), np.append(keys[rare], -1 - abs(text_key >> 1)), np.append(own[rare], own[here].sum()),
-                              np.append(own_before[rare], 0), np.append(guess[rare], 0.0), np.append(np.zeros(rare.sum()), (own[here] * np.log(np.maximum(chance, LEAST_CHANCE))).sum()),
-                              np.append(np.zeros(rare.sum()), log_guesses[classes].sum())))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
-                                                 ["text_key", "key", "own", "own_before", "guess", "log_sum", "class_sum"])
+        return scored(batches, model.value)
 
     found = docs.select(F.xxhash64("text").alias("text_key"), "text") \
         .mapInArrow(run, "text_key long, key long, own long, own_before long, guess double, log_sum double, class_sum double")

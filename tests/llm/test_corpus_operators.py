@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cdmlake.llm import embedding_neighbors, packing, perplexity, resampling, shingle_join
@@ -148,6 +150,19 @@ def test_model_is_a_distribution_and_finds_odd_text(spark):
     assert all(out[i] for i in range(300)) and not any(out[i] for i in range(300, 304))
 
 
+def test_scoring_rare_ngrams_holds_few_of_them_at_a_time():
+    # Made-up text in which nearly every n-gram is new.
+    text = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FFF, 2_000)))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_500)), pa.array([text] * 1_500)], ["text_key", "text"])
+    none = np.zeros(0, np.int64)
+    model = np.zeros(1 << 20), np.ones(0x110000, np.float32), np.zeros(4), none, none, none, none.astype(float)
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in perplexity.scored(iter([batch]), model))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1_500 * 2_001 and peak < 100_000_000
+
+
 @pytest.mark.parametrize("frequent", [1 << 20, 500, 0])
 def test_shuffled_letters_are_odd_in_any_script(spark, monkeypatch, frequent):
     monkeypatch.setattr(perplexity, "FREQUENT", frequent)
