@@ -163,37 +163,48 @@ def keyed_sets(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def counted_in_runs(docs: DataFrame, shingle: int, chosen: np.ndarray | None = None) -> DataFrame:
-    """How many documents of a run have each shingle: shingle, n. Each task counts its documents in runs.
+    """How many documents have each shingle: shingle, n. Each task counts its documents in runs and adds these up.
 
     With ``chosen``, sorted, only these are counted. Without, n is how many documents more than ``spare`` have the
-    shingle, and those that no more have are left out; spare is just below one in COMMON_SHARE of the run's
-    documents. A row without a shingle has the run's spare.
+    shingle, and those that no more have are left out; spare is just below one in COMMON_SHARE of the task's
+    documents. A row without a shingle has the task's spare.
     """
     wanted = docs.sparkSession.sparkContext.broadcast(chosen)
 
-    def count(sets):
-        keys, spare = np.concatenate(sets), 0 if wanted.value is not None else (len(sets) - 1) // COMMON_SHARE
+    def add(sets, found, n, spare):
+        """Add a run to the counts ``n`` of the sorted shingles ``found``, then take ``spare`` from each."""
+        keys = np.concatenate([found[:0], *sets])
         sets.clear()
         keys.sort()
-        found = keys[:max(0, len(keys) - spare)]
-        found = found[found == keys[spare:]]
-        found = found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
-        n = np.searchsorted(keys, found, "right") - np.searchsorted(keys, found) - spare
+        often = keys[:max(0, len(keys) - spare)]
+        often = often[often == keys[spare:]]
+        both = np.union1d(often, found)
+        total = np.searchsorted(keys, both, "right") - np.searchsorted(keys, both) - spare
+        total[np.searchsorted(both, found)] += n
+        return both[total > 0], total[total > 0]
+
+    def rows(found, n):
         for i in range(0, len(found), ROWS_SENT):
             yield pa.RecordBatch.from_arrays([pa.array(found[i:i + ROWS_SENT].view(np.int64)), pa.array(n[i:i + ROWS_SENT])], ["shingle", "n"])
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([spare], pa.int64())], ["shingle", "n"])
 
     def run(batches):
-        hashes, sets, held = WordHashes(), [], 0
+        hashes, sets, held, read, taken = WordHashes(), [], 0, 0, 0
+        found, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for text in (t.as_py() for batch in batches for t in batch.column(0)):
             own = shingle_set(text, shingle, hashes)
             sets.append(own if wanted.value is None else own[among(own, wanted.value)])
-            held += len(sets[-1])
+            held, read = held + len(sets[-1]), read + 1
             if held > MOST_HELD:
-                yield from count(sets)
-                held = 0
-        if sets:
-            yield from count(sets)
+                # One is left to take from the last run: however short that is, its rare shingles are then left out too.
+                spare = max(0, (read - 1) // COMMON_SHARE - taken - 1) if wanted.value is None else 0
+                found, n = add(sets, found, n, spare)
+                held, taken = 0, taken + spare
+                if len(found) > MOST_HELD:
+                    yield from rows(found, n)
+                    found, n = found[:0], n[:0]
+        spare = max(0, read - 1) // COMMON_SHARE - taken if wanted.value is None else 0
+        yield from rows(*add(sets, found, n, spare))
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([taken + spare], pa.int64())], ["shingle", "n"])
 
     return docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
@@ -201,7 +212,7 @@ def counted_in_runs(docs: DataFrame, shingle: int, chosen: np.ndarray | None = N
 def common_shingles(docs: DataFrame, shingle: int = 4) -> np.ndarray:
     """Sorted shingles that one in COMMON_SHARE documents has, and at least LEAST_COMMON, counted over all documents.
 
-    A first pass finds those that can be common: a shingle has at most the spare of each run and what
+    A first pass finds those that can be common: a shingle has at most the spare of each task and what
     it has above that. A second pass counts these in every document.
     """
     n_docs = docs.count()

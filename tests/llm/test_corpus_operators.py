@@ -81,6 +81,15 @@ def test_a_passage_spread_thinly_over_all_documents_is_common(spark, monkeypatch
     assert shingle_join.common_shingles(df, 4).tolist() == wanted.tolist()
 
 
+def test_rare_shingles_of_a_short_last_run_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "MOST_HELD", 8_000)
+    # Made-up texts: one in 1,000 has the passage. The last 1,999 are a run of their own.
+    texts = ["a passage seen everywhere" if i % 1_000 == 5 else f"document {i} stands alone" for i in range(10_000)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    passage = shingle_join.shingle_set(texts[5], 4, shingle_join.WordHashes()).view(np.int64)[0]
+    assert dict(map(tuple, shingle_join.counted_in_runs(df, 4).collect())) == {passage: 6, None: 4}
+
+
 def test_near_duplicate_vectors_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(7)
     vectors = [v for _ in range(150) for base in [rng.standard_normal(16)] for v in [base, *(base + 0.15 * rng.standard_normal((2, 16)))]]
